@@ -48,6 +48,7 @@ def update_matched(
     updates: DataFrame,
     keys: Sequence[str],
     assign: Sequence[str],
+    keep_previous: bool = False,
 ) -> DataFrame:
     """Rows of ``target`` whose keys equal an update's take its ``assign`` values.
 
@@ -55,6 +56,8 @@ def update_matched(
     null key parts never match and text compares exactly. A matched row takes
     the new value even when it is null. All target rows sharing a key are
     updated; unmatched rows are unchanged; nothing is inserted or deleted.
+    The result also has ``_matched``, and with ``keep_previous`` the former
+    values as ``_old_<column>``.
     """
     missing = {c: ASSIGNED_TYPES.get(c, StringType()) for c in assign}
     target = add_missing_columns(target, missing)
@@ -68,4 +71,5 @@ def update_matched(
             out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out, F.coalesce(F.col("_hit"), F.lit(False)).alias("_matched"))
+    previous = [F.col(c).alias(f"_old_{c}") for c in assign] if keep_previous else []
+    return joined.select(*out, F.coalesce(F.col("_hit"), F.lit(False)).alias("_matched"), *previous)

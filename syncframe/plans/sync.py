@@ -14,6 +14,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,16 @@ FROM contract_registry r
 LEFT JOIN winners w ON r.cod_contrato = w.cod_contrato AND r.ano_contrato = w.ano_contrato
 """
 
+# Reference SQL: registry rows whose start date or status the sync changes.
+CHANGED_REGISTRY_ROWS_SQL = STAGES_SQL + """
+SELECT r.contract_id, r.cod_contrato, r.ano_contrato,
+       r.inicio_vigencia AS old_inicio_vigencia, w.inicio_vigencia AS new_inicio_vigencia,
+       r.cod_situ AS old_cod_situ, w.cod_situ AS new_cod_situ
+FROM contract_registry r
+JOIN winners w ON r.cod_contrato = w.cod_contrato AND r.ano_contrato = w.ano_contrato
+WHERE r.inicio_vigencia IS DISTINCT FROM w.inicio_vigencia OR r.cod_situ IS DISTINCT FROM w.cod_situ
+"""
+
 # Reference SQL: the winning clean record of every contract key.
 LATEST_RECORD_PER_KEY_SQL = STAGES_SQL + """
 SELECT cod_contrato, ano_contrato, inicio_vigencia, cod_situ, delivery_id, line_no FROM winners
@@ -70,9 +81,31 @@ def report_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def apply_reports(registry: DataFrame, clean: DataFrame) -> DataFrame:
+def apply_reports(registry: DataFrame, clean: DataFrame, keep_previous: bool = False) -> DataFrame:
     """Registry with the winners applied, plus a ``_matched`` flag per row."""
-    return update_matched(registry, winners(clean), KEY, ASSIGNED)
+    return update_matched(registry, winners(clean), KEY, ASSIGNED, keep_previous)
+
+
+def changes_of(updated: DataFrame) -> DataFrame:
+    """Rows of an :func:`apply_reports` result (with former values) whose values changed.
+
+    Null equals null and differs from any value; a matched row whose values
+    stay the same is not a change.
+    """
+    return updated.where(
+        F.col("_matched")
+        & (
+            ~F.col("_old_inicio_vigencia").eqNullSafe(F.col("inicio_vigencia"))
+            | ~F.col("_old_cod_situ").eqNullSafe(F.col("cod_situ"))
+        )
+    ).select(
+        "contract_id",
+        *KEY,
+        F.col("_old_inicio_vigencia").alias("old_inicio_vigencia"),
+        F.col("inicio_vigencia").alias("new_inicio_vigencia"),
+        F.col("_old_cod_situ").alias("old_cod_situ"),
+        F.col("cod_situ").alias("new_cod_situ"),
+    )
 
 
 @dataclass(frozen=True)
@@ -108,14 +141,18 @@ def run_sync(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncResult:
         "delivery_id", "file_name", "missing_columns", "duplicate_columns", "long_records"
     )
 
-    updated = apply_reports(inputs.registry, reports.clean)
+    updated = apply_reports(inputs.registry, reports.clean, keep_previous=True).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     observed = Observation("sync")
     updated = updated.observe(observed, F.count_if(F.col("_matched")).alias("rows_updated"))
-    registry = updated.drop("_matched")
+    registry = updated.select(*[c for c in updated.columns if not c.startswith("_")])
     rows_read, rows_clean = int(totals["rows_read"] or 0), int(totals["rows_clean"] or 0)
     publication = Publication(spark, root)
     publication.write("registry", registry)
     publication.write("refused_deliveries", refused)
+    publication.write("change_log", changes_of(updated))
+    updated.unpersist()
     rows_updated = int(observed.get.get("rows_updated", 0))
     counts = spark.createDataFrame(
         [(rows_read, rows_clean, rows_updated, int(totals["refused"] or 0))],
@@ -136,3 +173,11 @@ def contract_sync(spark: SparkSession, folder: str) -> DataFrame:
     root = registry_root(spark, folder)
     run_sync(spark, inputs, root)
     return read_published(spark, root, "registry")
+
+
+def sync_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the sync and return the change log published next to the registry."""
+    inputs = SyncInputs.from_folder(spark, folder)
+    root = registry_root(spark, folder)
+    run_sync(spark, inputs, root)
+    return read_published(spark, root, "change_log")
