@@ -36,7 +36,11 @@ def unquote(field: Column) -> Column:
 
     A quoted empty field (``""``) is the empty string, not null.
     """
-    is_quoted = field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"$')
+    is_quoted = (
+        field.startswith(QUOTE)
+        & field.endswith(QUOTE)
+        & field.rlike(r'^"[^"]*+(?:""[^"]*+)*+"\z')
+    )
     body = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(is_quoted, body).when(field != "", field)
 

@@ -35,13 +35,10 @@ DIGITS_PATTERN = r"^[+-]?[0-9]+$"
 # Time of day that may follow a date: H:mm, H:mm:ss or H:mm:ss.f (1-6 digits).
 _TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?)?"
 
-# Accepted day-first date layouts, each as (pattern, day group, month group,
-# year group): d/M/yyyy, d-M-yyyy and yyyy-M-d, with an optional time.
-DATE_LAYOUTS = (
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$", 1, 2, 3),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})" + _TIME + "$", 1, 2, 3),
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$", 3, 2, 1),
-)
+# Accepted day-first date shapes, with an optional time: d/M/yyyy and d-M-yyyy
+# (the same separator twice), and yyyy-M-d.
+DAY_FIRST_SHAPE = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}" + _TIME + "$"
+YEAR_FIRST_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME + "$"
 
 
 def trim_ws(col: Column) -> Column:
@@ -94,15 +91,15 @@ def parse_date_dayfirst(col: Column) -> Column:
     Accepts d/M/yyyy, d-M-yyyy and yyyy-M-d with one- or two-digit day and
     month and a four-digit year. Impossible dates (31/02/2024), two-digit
     years and month-first values whose second number exceeds 12 give null.
+    The shape is checked with one regular expression; the parts are then
+    reassembled as an ISO date and parsed strictly.
     """
-    candidates = []
-    for pattern, day_group, month_group, year_group in DATE_LAYOUTS:
-        iso = F.concat(
-            F.regexp_extract(col, pattern, year_group),
-            F.lit("-"),
-            F.lpad(F.regexp_extract(col, pattern, month_group), 2, "0"),
-            F.lit("-"),
-            F.lpad(F.regexp_extract(col, pattern, day_group), 2, "0"),
+    parts = F.split(F.substring_index(col, " ", 1), "[/-]")
+
+    def iso(year: int, month: int, day: int) -> Column:
+        return F.concat_ws(
+            "-", parts[year], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")
         )
-        candidates.append(F.when(col.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd")))
-    return F.coalesce(*candidates)
+
+    text = F.when(col.rlike(DAY_FIRST_SHAPE), iso(2, 1, 0)).when(col.rlike(YEAR_FIRST_SHAPE), iso(0, 1, 2))
+    return F.try_to_date(text, "yyyy-MM-dd")

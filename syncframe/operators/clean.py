@@ -48,19 +48,17 @@ def all_digits(col: Column) -> Column:
     return F.coalesce(F.bool_and(col.isNull() | is_digit_string(col)), F.lit(True))
 
 
-def coerce(raw: DataFrame) -> DataFrame:
-    """Typed fields of each raw record, plus ``reason`` (null when clean).
+def coerce(parsed: DataFrame) -> DataFrame:
+    """Final contract fields of each parsed record, plus ``reason`` (null when clean).
 
-    ``raw`` carries the four raw fields of report_ingest and the delivery
-    flags ``codes_numeric`` and ``statuses_numeric``.
+    ``parsed`` carries the trimmed ``code_t`` and ``status_t``, the typed
+    ``ano_contrato`` and ``inicio_vigencia``, and the delivery flags
+    ``codes_numeric`` and ``statuses_numeric`` that decide the digit rule.
     """
-    code = code_text()
-    status = status_text()
-    typed = raw.select(
+    code, status = F.col("code_t"), F.col("status_t")
+    typed = parsed.select(
         "*",
         F.when(F.col("codes_numeric"), canonical_digits(code)).otherwise(code).alias("cod_contrato"),
-        year_value().alias("ano_contrato"),
-        start_value().alias("inicio_vigencia"),
         F.when(F.col("statuses_numeric"), canonical_digits(status)).otherwise(status).alias("cod_situ"),
     )
     reason = (

@@ -4,20 +4,23 @@
 
 * ``records``  - CSV records of every delivery (quoted line breaks joined);
 * ``layouts``  - each delivery's parsed header (small, size-checked broadcast);
+* ``parsed``   - wanted raw fields of every data record with their trimmed
+  and typed readings, parsed once and persisted (without the record text);
 * ``deliveries_info`` - one row per delivery: attributes, header checks,
   record counts and digit-code flags, from a single aggregate pass;
-* ``ingest``   - raw wanted fields of every data record of accepted deliveries;
-* ``coerced``  - the same records with typed fields and a reject reason;
+* ``ingest``   - parsed records of accepted deliveries;
+* ``coerced``  - the same records with final fields and a reject reason;
 * ``clean``    - usable records with their delivery's ordering columns.
 
-Everything stays a lazy DataFrame; only the two small per-delivery tables are
-materialised (persisted and counted for the broadcast size check).
+Everything else stays a lazy DataFrame; the two small per-delivery tables are
+persisted and counted for the broadcast size check.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +71,25 @@ class ReportSet:
         """Wanted raw fields of every data record of every delivery with a header."""
         return extract_fields(data_records(self.records), self.layouts, self.spec)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Raw fields plus their trimmed and typed readings, parsed once and persisted.
+
+        The record text is left out so the persisted table stays small; the
+        per-delivery digit rule is applied later, in :attr:`coerced`.
+        """
+        return (
+            self.raw_all.drop("text")
+            .select(
+                "*",
+                code_text().alias("code_t"),
+                status_text().alias("status_t"),
+                year_value().alias("ano_contrato"),
+                start_value().alias("inicio_vigencia"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+
     @cached_property
     def deliveries_info(self) -> DataFrame:
         """One row per delivery of ``report_deliveries`` with its checks and counts.
@@ -77,9 +99,9 @@ class ReportSet:
         A delivery without any line has no header, so all required columns
         are missing.
         """
-        code, status = code_text(), status_text()
-        year, start = year_value(), start_value()
-        stats = self.raw_all.groupBy("delivery_id").agg(
+        code, status = F.col("code_t"), F.col("status_t")
+        year, start = F.col("ano_contrato"), F.col("inicio_vigencia")
+        stats = self.parsed.groupBy("delivery_id").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("n_fields") > F.col("n_header")).alias("long_records"),
             F.count_if(F.col("n_fields") < F.col("n_header")).alias("short_records"),
@@ -138,28 +160,15 @@ class ReportSet:
     def accepted_info(self) -> DataFrame:
         return self.deliveries_info.where("accepted")
 
-    @cached_property
-    def ingest(self) -> DataFrame:
-        """Raw fields of the data records of accepted deliveries, with delivery flags.
-
-        Reads the records again and joins the per-delivery table, which brings
-        the ordering columns and digit flags along with acceptance.
-        """
-        info = self.accepted_info().select(
-            "delivery_id",
-            "n_header",
-            *[f"pos_{n}" for n in self.spec.wanted],
-            "report_series",
-            "report_date",
-            "delivered_at",
-            "codes_numeric",
-            "statuses_numeric",
-        )
-        raw = extract_fields(data_records(self.records), info, self.spec)
-        extra = info.select(
+    def _accepted_flags(self) -> DataFrame:
+        return self.accepted_info().select(
             "delivery_id", "report_series", "report_date", "delivered_at", "codes_numeric", "statuses_numeric"
         )
-        return raw.join(extra, "delivery_id")
+
+    @cached_property
+    def ingest(self) -> DataFrame:
+        """Parsed records of accepted deliveries, with their delivery's attributes and flags."""
+        return self.parsed.join(self._accepted_flags(), "delivery_id")
 
     def ingest_table(self) -> DataFrame:
         """The report_ingest columns: one row per data record of an accepted delivery."""
@@ -185,6 +194,21 @@ class ReportSet:
         )
 
     def rejects(self) -> DataFrame:
-        return self.coerced.where(F.col("reason").isNotNull()).select(
+        """Records of accepted deliveries that are not clean, with reason and record text.
+
+        Parses the records again rather than keeping every record's text in
+        the persisted table; only this job needs the text.
+        """
+        raw = self.raw_all.join(self._accepted_flags(), "delivery_id")
+        typed = coerce(
+            raw.select(
+                "*",
+                code_text().alias("code_t"),
+                status_text().alias("status_t"),
+                year_value().alias("ano_contrato"),
+                start_value().alias("inicio_vigencia"),
+            )
+        )
+        return typed.where(F.col("reason").isNotNull()).select(
             "delivery_id", "line_no", "reason", F.col("text").alias("line")
         )

@@ -44,3 +44,7 @@ def test_registry_as_of_bounds(spark, sf01):
     assert_same(before, sf01, "SELECT * FROM contract_registry")
     after = apply.registry_as_of(spark, sf01, dt.date(2100, 1, 1))
     assert_same(after, sf01, sync.SYNCED_REGISTRY_SQL)
+
+
+def test_registry_as_of_default_date(spark, sf01):
+    assert_same(apply.registry_as_of(spark, sf01), sf01, apply.REGISTRY_AS_OF_MIDPOINT_SQL)
