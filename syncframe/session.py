@@ -20,19 +20,20 @@ BROADCAST_ROW_LIMIT = 200_000
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for published tables, state and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
+    It is the cluster's ``spark.checkpoint.dir`` as configured (not the
+    per-application folder Spark creates inside it), so state written by one
+    run is found by the next. Only a local session without
     one gets a fresh private folder, so tests and laptops work unchanged; a
     cluster session without the setting is an error, because a machine-local
     folder would not be visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="syncframe-")
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="syncframe-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
