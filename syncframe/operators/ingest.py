@@ -20,13 +20,27 @@ from ..functions.text import trim_ws
 
 @dataclass(frozen=True)
 class ReportSpec:
-    """Which report columns the sync needs, by normalised header name."""
+    """Which report columns the sync needs, by normalised header name, and how to read them.
+
+    ``digit_codes`` decides when digit-only codes and statuses are rewritten
+    as plain integers (``'007'`` to ``'7'``): ``"auto"`` when every non-null
+    value of the delivery is a digit string (what a type-inferring CSV
+    reader does), ``"always"`` for every digit-string value, ``"never"`` to
+    keep them as sent. With ``strict_years`` a report holding a fractional
+    year such as ``2024.5`` is refused instead of having that record dropped.
+    """
 
     code: str = "cod_cotc"
     year: str = "ano_cotc"
     start: str = "dt_inic_vig"
     status: str = "cod_situ_cotc_atu"
     sep: str = ";"
+    digit_codes: str = "auto"
+    strict_years: bool = False
+
+    def __post_init__(self):
+        if self.digit_codes not in ("auto", "always", "never"):
+            raise ValueError("digit_codes must be 'auto', 'always' or 'never'")
 
     @property
     def required(self) -> tuple[str, ...]:

@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import clean_text
 from ..operators.clean import (
     all_digits,
     code_text,
@@ -34,7 +35,7 @@ from ..operators.clean import (
 )
 from ..operators.ingest import CONTRACTS_REPORT, RAW_COLUMNS, ReportSpec, extract_fields, header_layouts
 from ..operators.records import assemble_records, data_records, header_records
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, spread
 from ..sources.tables import SyncInputs
 
 # Order in which report records supersede each other: later wins.
@@ -46,7 +47,7 @@ class ReportSet:
     """Lazy, shared stages of report processing for one set of deliveries."""
 
     def __init__(self, lines: DataFrame, deliveries: DataFrame, spec: ReportSpec = CONTRACTS_REPORT):
-        self.lines = lines.select("delivery_id", "line_no", "line")
+        self.lines = spread(lines.select("delivery_id", "line_no", "line"), "delivery_id", "line_no")
         self.deliveries = deliveries
         self.spec = spec
 
@@ -95,7 +96,8 @@ class ReportSet:
         """One row per delivery of ``report_deliveries`` with its checks and counts.
 
         ``accepted`` is true when no required column is missing, none of the
-        wanted columns repeats and no record has more fields than the header.
+        wanted columns repeats, no record has more fields than the header and,
+        with ``strict_years``, no year is fractional.
         A delivery without any line has no header, so all required columns
         are missing.
         """
@@ -114,7 +116,12 @@ class ReportSet:
             ),
             all_digits(code).alias("codes_numeric"),
             all_digits(status).alias("statuses_numeric"),
+            F.count_if(
+                year.isNull() & clean_text(F.col("ano_cotc")).try_cast("decimal(38,18)").isNotNull()
+            ).alias("fractional_years"),
         )
+        rule = self.spec.digit_codes
+        flag = {"auto": None, "always": F.lit(True), "never": F.lit(False)}[rule]
         required = F.array(*[F.lit(n) for n in sorted(self.spec.required)])
         info = (
             self.deliveries.join(self.layouts, "delivery_id", "left")
@@ -143,16 +150,20 @@ class ReportSet:
                         "null_dates",
                         "null_statuses",
                         "clean",
+                        "fractional_years",
                     )
                 ],
-                F.coalesce("codes_numeric", F.lit(True)).alias("codes_numeric"),
-                F.coalesce("statuses_numeric", F.lit(True)).alias("statuses_numeric"),
+                (flag if flag is not None else F.coalesce("codes_numeric", F.lit(True))).alias("codes_numeric"),
+                (flag if flag is not None else F.coalesce("statuses_numeric", F.lit(True))).alias(
+                    "statuses_numeric"
+                ),
             )
             .withColumn(
                 "accepted",
                 (F.size("missing_columns") == 0)
                 & (F.size("duplicate_columns") == 0)
-                & (F.col("long_records") == 0),
+                & (F.col("long_records") == 0)
+                & (F.lit(not self.spec.strict_years) | (F.col("fractional_years") == 0)),
             )
         )
         return bounded_broadcast(info)
