@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.csv import quote_count
 from ..functions.text import clean_text
 from ..operators.clean import (
     all_digits,
@@ -61,35 +62,57 @@ class ReportSet:
 
     @cached_property
     def records(self) -> DataFrame:
+        """Fully assembled records (quoted line breaks joined), with their text."""
         return assemble_records(self.lines)
 
+    def _line_records(self) -> DataFrame:
+        """Every physical line taken as one record."""
+        return self.lines.select("delivery_id", "line_no", F.col("line").alias("text"))
+
     @cached_property
     def layouts(self) -> DataFrame:
-        return bounded_broadcast(header_layouts(header_records(self.records), self.spec))
+        return bounded_broadcast(header_layouts(header_records(self._line_records()), self.spec))
 
     @cached_property
     def raw_all(self) -> DataFrame:
         """Wanted raw fields of every data record of every delivery with a header."""
         return extract_fields(data_records(self.records), self.layouts, self.spec)
 
+    def _parse(self, records: DataFrame) -> DataFrame:
+        raw = extract_fields(data_records(records), self.layouts, self.spec)
+        return raw.select(
+            *[c for c in raw.columns if c != "text"],
+            (quote_count(F.col("text")) % 2 == 1).alias("_odd_quotes"),
+            code_text().alias("code_t"),
+            status_text().alias("status_t"),
+            year_value().alias("ano_contrato"),
+            start_value().alias("inicio_vigencia"),
+        )
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Raw fields plus their trimmed and typed readings, parsed once and persisted.
 
-        The record text is left out so the persisted table stays small; the
+        Lines are first parsed as one record each, in the single pass that
+        reads them, while counting lines with an odd number of quotes. Only
+        deliveries holding such a line can have records that span lines;
+        those deliveries alone are re-read, assembled and parsed again. The
+        record text is left out so the persisted table stays small; the
         per-delivery digit rule is applied later, in :attr:`coerced`.
         """
-        return (
-            self.raw_all.drop("text")
-            .select(
-                "*",
-                code_text().alias("code_t"),
-                status_text().alias("status_t"),
-                year_value().alias("ano_contrato"),
-                start_value().alias("inicio_vigencia"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        single = self._parse(self._line_records()).persist(StorageLevel.MEMORY_AND_DISK)
+        spanning = single.where("_odd_quotes").select("delivery_id").distinct()
+        spanning = bounded_broadcast(spanning)
+        if spanning.isEmpty():
+            spanning.unpersist()
+            return single.drop("_odd_quotes")
+        lines = self.lines.join(spanning, "delivery_id", "left_semi")
+        fixed = self._parse(assemble_records(lines))
+        kept = single.join(spanning, "delivery_id", "left_anti")
+        whole = kept.unionByName(fixed).drop("_odd_quotes").persist(StorageLevel.MEMORY_AND_DISK)
+        whole.count()
+        single.unpersist()
+        return whole
 
     @cached_property
     def deliveries_info(self) -> DataFrame:
