@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.clean import KEY
 from ..operators.sequence import neighbor, null_safe_differs
 from ..operators.update import latest_per_key
-from ..sinks.publish import Publication, read_published
+from ..sinks.publish import Publication, current_version, read_published
 from .reports import DELIVERY_ORDER, RECORD_ORDER, ReportSet
 from .stages_sql import STAGES_SQL
 from .sync import registry_root, winners
@@ -163,9 +163,9 @@ def _changed(prev_col: str) -> F.Column:
     return F.col("prev").isNull() | null_safe_differs(F.col(f"prev.{prev_col}"), F.col(prev_col))
 
 
-def status_history(clean: DataFrame) -> DataFrame:
+def history_from_states(states: DataFrame) -> DataFrame:
     """Runs of equal states per key with ``valid_from`` and ``valid_to`` report dates."""
-    seq = states_with_previous(clean)
+    seq = neighbor(states, KEY, DELIVERY_ORDER, "report_date", ("delivery_id", *STATE), "prev")
     starts = seq.where(_changed("inicio_vigencia") | _changed("cod_situ")).drop("prev")
     runs = neighbor(starts, KEY, DELIVERY_ORDER, "report_date", ("report_date",), "next", "next")
     return runs.select(
@@ -177,16 +177,66 @@ def status_history(clean: DataFrame) -> DataFrame:
     )
 
 
-def contract_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Dated history of each key's reported start date and status, published as a table."""
-    history = status_history(ReportSet.from_folder(spark, folder).clean)
-    root = registry_root(spark, folder, name="status_history")
+def status_history(clean: DataFrame) -> DataFrame:
+    """Runs of equal states per key, from clean records."""
+    return history_from_states(key_states(clean))
+
+
+def extend_history(spark: SparkSession, reports: ReportSet, root: str) -> DataFrame:
+    """Extend the history published under ``root`` with the deliveries it has not seen.
+
+    The publication keeps, next to the history, every key state it was built
+    from and the ids of the deliveries it covers. A run adds the states of
+    new accepted deliveries and recomputes the runs of the keys they touch
+    only; other keys keep their rows. A late delivery whose report date
+    falls inside a key's history is placed where it belongs.
+    """
+    state_columns = ("delivery_id", *KEY, *STATE, "report_date", "delivered_at", "report_series")
+    accepted = reports.accepted_info().select("delivery_id")
+    previous = current_version(spark, root)
+    if previous is not None and not _has_tables(spark, previous, ("states", "history", "deliveries")):
+        previous = None
+    if previous is not None:
+        covered = spark.read.parquet(f"{previous}/deliveries")
+        new_ids = accepted.join(covered, "delivery_id", "left_anti")
+        if new_ids.isEmpty():
+            return spark.read.parquet(f"{previous}/history")
+        old_states = spark.read.parquet(f"{previous}/states")
+        old_history = spark.read.parquet(f"{previous}/history")
+    else:
+        covered, new_ids, old_states, old_history = None, accepted, None, None
+    new_states = key_states(reports.clean.join(new_ids, "delivery_id", "left_semi")).select(*state_columns)
+    if old_states is None:
+        states, history = new_states, history_from_states(new_states)
+    else:
+        touched = new_states.select(*KEY).distinct()
+        states = old_states.select(*state_columns).unionByName(new_states)
+        recomputed = history_from_states(states.join(touched, list(KEY), "left_semi"))
+        history = old_history.join(touched, list(KEY), "left_anti").unionByName(recomputed)
     publication = Publication(spark, root)
+    publication.write("states", states)
     publication.write("history", history)
+    publication.write("deliveries", new_ids if covered is None else covered.unionByName(new_ids))
     publication.commit()
     return read_published(spark, root, "history")
 
 
+def _has_tables(spark: SparkSession, folder: str, names: tuple[str, ...]) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        if not path.getFileSystem(conf).exists(path):
+            return False
+    return True
+
+
+def contract_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated history of each key's reported start date and status, kept as a table runs extend."""
+    reports = ReportSet.from_folder(spark, folder)
+    return extend_history(spark, reports, registry_root(spark, folder, name="status_history"))
+
+
 def start_date_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a key's reported start date from one report holding it to the next."""
     seq = states_with_previous(ReportSet.from_folder(spark, folder).clean)
