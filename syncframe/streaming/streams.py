@@ -117,11 +117,15 @@ def status_events(clean: DataFrame, last_status: DataFrame | None) -> tuple[Data
     return events, kept.unionByName(latest)
 
 
-def status_change_stream(spark: SparkSession, landing: str, deliveries: DataFrame, root: str) -> DataFrame:
+def status_change_stream(
+    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int = 16
+) -> DataFrame:
     """Emit an event whenever a key's reported status differs from the last one seen.
 
     Refused deliveries are ignored. The last status per key is durable state
-    in the ledger; events are appended once per batch. Returns all events.
+    in the ledger; events are appended once per batch. A batch may hold
+    several files (catching up after a pause); they are taken in arrival
+    order within it. Returns all events.
     """
 
     def handle(lines: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
@@ -134,7 +138,7 @@ def status_change_stream(spark: SparkSession, landing: str, deliveries: DataFram
         state.write.parquet(ledger.path("state", token))
         ledger.commit(token)
 
-    ledger = run_landing_stream(spark, landing, root, handle)
+    ledger = run_landing_stream(spark, landing, root, handle, max_files_per_trigger)
     return ledger.read_all("events", EVENT_SCHEMA)
 
 
@@ -151,8 +155,14 @@ def delivery_counts(reports: ReportSet) -> DataFrame:
     )
 
 
-def arrival_monitor_stream(spark: SparkSession, landing: str, deliveries: DataFrame, root: str) -> DataFrame:
-    """Per arrival day (UTC): files, refused files, records, clean and rejected records."""
+def arrival_monitor_stream(
+    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int = 16
+) -> DataFrame:
+    """Per arrival day (UTC): files, refused files, records, clean and rejected records.
+
+    Each batch's per-file counts are added to the stored day totals, so a
+    file counts once however many files a batch holds.
+    """
     measures = ("deliveries", "refused", "records", "clean", "rejected")
 
     def handle(lines: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
@@ -165,7 +175,7 @@ def arrival_monitor_stream(spark: SparkSession, landing: str, deliveries: DataFr
         days.write.parquet(ledger.path("days", token))
         ledger.commit(token)
 
-    ledger = run_landing_stream(spark, landing, root, handle)
+    ledger = run_landing_stream(spark, landing, root, handle, max_files_per_trigger)
     latest = ledger.latest()
     if latest is None:
         return spark.createDataFrame([], DAY_SCHEMA)
