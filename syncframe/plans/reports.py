@@ -101,11 +101,9 @@ class ReportSet:
         per-delivery digit rule is applied later, in :attr:`coerced`.
         """
         single = self._parse(self._line_records()).persist(StorageLevel.MEMORY_AND_DISK)
-        spanning = single.where("_odd_quotes").select("delivery_id").distinct()
-        spanning = bounded_broadcast(spanning)
-        if spanning.isEmpty():
-            spanning.unpersist()
+        if single.where("_odd_quotes").isEmpty():
             return single.drop("_odd_quotes")
+        spanning = bounded_broadcast(single.where("_odd_quotes").select("delivery_id").distinct())
         lines = self.lines.join(spanning, "delivery_id", "left_semi")
         fixed = self._parse(assemble_records(lines))
         kept = single.join(spanning, "delivery_id", "left_anti")
