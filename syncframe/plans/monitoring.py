@@ -110,10 +110,18 @@ def report_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted delivery: record, empty-line, short, repeated, null-field, clean and key counts."""
     reports = ReportSet.from_folder(spark, folder)
     after_header = reports.records.where(F.col("line_no") > HEADER_LINE)
-    texts = after_header.groupBy("delivery_id", "text").agg(F.count(F.lit(1)).alias("n"))
+    # Records are grouped by a 96-bit fingerprint of their text (two independent
+    # hashes and the length) rather than the text itself, so the shuffle moves a
+    # few bytes per record instead of every line.
+    texts = after_header.groupBy(
+        "delivery_id",
+        F.xxhash64("text").alias("_h1"),
+        F.hash("text").alias("_h2"),
+        F.length("text").alias("_len"),
+    ).agg(F.count(F.lit(1)).alias("n"))
     shapes = texts.groupBy("delivery_id").agg(
-        F.sum(F.when(F.col("text") == "", F.col("n")).otherwise(0)).alias("empty_lines"),
-        F.sum(F.when(F.col("text") != "", F.col("n") - 1).otherwise(0)).alias("repeated_records"),
+        F.sum(F.when(F.col("_len") == 0, F.col("n")).otherwise(0)).alias("empty_lines"),
+        F.sum(F.when(F.col("_len") > 0, F.col("n") - 1).otherwise(0)).alias("repeated_records"),
     )
     keys = reports.clean.select("delivery_id", *KEY).distinct().groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("distinct_keys")
