@@ -2,10 +2,11 @@
 
 A report file arrives as rows of ``(delivery_id, line_no, line)``. A record
 is usually one physical line, but a quoted field may hold a line break, so a
-record can span several lines. (A row may also already hold a whole record
-with its inner line breaks; its quotes are balanced and it stays one record.) A line opens such a record when the quotes
+record can span several lines. A line opens such a record when the quotes
 before it in its file are balanced and its own quote count is odd; the
-record then runs to the next line with an odd quote count.
+record then runs to the next line with an odd quote count. A row that
+already holds a whole record with its inner line breaks has balanced
+quotes and stays one record.
 
 Multi-line records are rare, so the common path costs one narrow scan: the
 odd-quote lines are found first, and only when there are some are their
