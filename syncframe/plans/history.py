@@ -218,6 +218,7 @@ def extend_history(spark: SparkSession, reports: ReportSet, root: str) -> DataFr
     publication.write("history", history)
     publication.write("deliveries", new_ids if covered is None else covered.unionByName(new_ids))
     publication.commit()
+    reports.release()
     return read_published(spark, root, "history")
 
 

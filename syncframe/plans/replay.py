@@ -26,12 +26,15 @@ from ..operators.update import latest_per_key, update_matched
 from ..sinks.publish import Publication, read_published
 from ..sources.tables import SyncInputs
 from ..streaming.ledger import BatchLedger
-from .reports import DELIVERY_ORDER, ReportSet
+from .reports import DELIVERY_ORDER, RECORD_ORDER, ReportSet
 from .sync import ASSIGNED, registry_root
 
 log = logging.getLogger("syncframe")
 
-LAYER_SCHEMA = "cod_contrato string, ano_contrato bigint, inicio_vigencia date, cod_situ string, step bigint"
+LAYER_SCHEMA = (
+    "cod_contrato string, ano_contrato bigint, inicio_vigencia date, cod_situ string, "
+    "report_date date, delivered_at timestamp, delivery_id bigint, line_no bigint"
+)
 STEP_SCHEMA = "step bigint, delivery_id bigint, accepted boolean"
 
 
@@ -40,43 +43,49 @@ def replay_deliveries(
 ) -> BatchLedger:
     """Apply the deliveries not yet applied, in report order; returns the step ledger.
 
-    ``stop_after`` ends the run after that many new steps, as an interrupted
-    run would.
+    Deliveries already recorded are recognised by id, so a delivery that
+    turns up between runs is applied next; its layer still ranks by its
+    report order. ``stop_after`` ends the run after that many new steps, as
+    an interrupted run would.
     """
     ledger = BatchLedger(spark, root)
     reports = ReportSet.from_inputs(inputs)
+    recorded = recorded_steps(ledger)
+    done = {r["delivery_id"] for r in recorded.select("delivery_id").toLocalIterator()}
+    step = len(ledger.tokens())
     plan = reports.deliveries_info.select("delivery_id", "accepted", *DELIVERY_ORDER).orderBy(*DELIVERY_ORDER)
-    done = len(ledger.tokens())
     applied = 0
-    for step, row in enumerate(plan.toLocalIterator(), start=1):
-        if step <= done:
+    for row in plan.toLocalIterator():
+        if row["delivery_id"] in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
+        step += 1
         token = ledger.new_token(step)
         marker = spark.createDataFrame([(step, row["delivery_id"], row["accepted"])], STEP_SCHEMA)
         marker.write.parquet(ledger.path("steps", token))
         if row["accepted"]:
             one = reports.clean.where(F.col("delivery_id") == row["delivery_id"])
-            layer = latest_per_key(one, KEY, ("line_no",), ASSIGNED).select(
-                *KEY, *ASSIGNED, F.lit(step).cast("bigint").alias("step")
+            layer = latest_per_key(one, KEY, ("line_no",), (*ASSIGNED, *DELIVERY_ORDER)).select(
+                *KEY, *ASSIGNED, *RECORD_ORDER
             )
             layer.write.parquet(ledger.path("layers", token))
         else:
             log.info("step %d: delivery %d refused, skipped", step, row["delivery_id"])
         ledger.commit(token)
         applied += 1
+    reports.release()
     return ledger
 
 
 def replayed_registry(registry: DataFrame, ledger: BatchLedger) -> DataFrame:
-    """The base registry with every recorded layer applied in step order."""
+    """The base registry with every recorded layer applied, later reports overriding earlier ones."""
     layers = [ledger.path("layers", t) for t in ledger.tokens()]
     existing = [p for p in layers if _exists(ledger, p)]
     if not existing:
         return registry
     stacked = ledger.spark.read.schema(LAYER_SCHEMA).parquet(*existing)
-    latest = latest_per_key(stacked, KEY, ("step",), ASSIGNED)
+    latest = latest_per_key(stacked, KEY, RECORD_ORDER, ASSIGNED)
     return update_matched(registry, latest, KEY, ASSIGNED).drop("_matched")
 
 

@@ -189,6 +189,17 @@ class ReportSet:
         )
         return bounded_broadcast(info)
 
+    def release(self) -> None:
+        """Drop every table this set persisted; later use recomputes from the inputs.
+
+        Jobs that publish call this once their output is written, since what
+        they return is read back from the published files.
+        """
+        for name in ("parsed", "layouts", "deliveries_info"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+        self.lines.unpersist()
+
     def accepted_info(self) -> DataFrame:
         return self.deliveries_info.where("accepted")
 

@@ -160,6 +160,7 @@ def run_sync(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncResult:
     )
     publication.write("counts", counts)
     version = publication.commit()
+    reports.release()
     log.info(
         "sync published %s: rows read %d, rows clean %d, registry rows updated %d, deliveries refused %d",
         version, rows_read, rows_clean, rows_updated, totals["refused"] or 0,

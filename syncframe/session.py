@@ -17,7 +17,18 @@ log = logging.getLogger("syncframe")
 BROADCAST_ROW_LIMIT = 200_000
 
 
+# Sub-folder of the checkpoint folder holding this library's tables and state.
+# Its name carries the storage layout version, so state written in an older
+# layout is never resumed by newer code.
+STATE_LAYOUT = "syncframe-v2"
+
+
 def work_dir(spark: SparkSession) -> str:
+    """The library's shared work folder: ``<spark.checkpoint.dir>/<STATE_LAYOUT>``."""
+    return f"{checkpoint_base(spark)}/{STATE_LAYOUT}"
+
+
+def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for published tables, state and lineage cuts.
 
     It is the cluster's ``spark.checkpoint.dir`` as configured (not the
