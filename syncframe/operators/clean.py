@@ -43,6 +43,31 @@ def start_value() -> Column:
     return parse_date_dayfirst(clean_text(F.col("dt_inic_vig")))
 
 
+def readings(raw: DataFrame) -> DataFrame:
+    """Add the trimmed and typed readings of the four raw report fields.
+
+    Adds ``code_t`` and ``status_t`` (tokens nulled, trimmed), the typed
+    ``ano_contrato`` and ``inicio_vigencia``, and ``fractional_year`` (a year
+    that reads as a number but not as a whole 64-bit one). Each field is
+    trimmed once, in its own projection, and the typed values are read from
+    that column.
+    """
+    texts = raw.select(
+        "*",
+        code_text().alias("code_t"),
+        status_text().alias("status_t"),
+        clean_text(F.col("ano_cotc")).alias("_year_t"),
+        clean_text(F.col("dt_inic_vig")).alias("_start_t"),
+    )
+    year = parse_whole_number(F.col("_year_t"))
+    return texts.select(
+        *[c for c in texts.columns if c not in ("_year_t", "_start_t")],
+        year.alias("ano_contrato"),
+        parse_date_dayfirst(F.col("_start_t")).alias("inicio_vigencia"),
+        (year.isNull() & F.col("_year_t").try_cast("decimal(38,18)").isNotNull()).alias("fractional_year"),
+    )
+
+
 def all_digits(col: Column) -> Column:
     """Aggregate: every non-null value is a digit string (true when none)."""
     return F.coalesce(F.bool_and(col.isNull() | is_digit_string(col)), F.lit(True))

@@ -5,7 +5,8 @@
 * ``records``  - CSV records of every delivery (quoted line breaks joined);
 * ``layouts``  - each delivery's parsed header (small, size-checked broadcast);
 * ``parsed``   - wanted raw fields of every data record with their trimmed
-  and typed readings, parsed once and persisted (without the record text);
+  and typed readings, parsed once and written to the work folder (without
+  the record text);
 * ``deliveries_info`` - one row per delivery: attributes, header checks,
   record counts and digit-code flags, from a single aggregate pass;
 * ``ingest``   - parsed records of accepted deliveries;
@@ -20,23 +21,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.csv import quote_count
-from ..functions.text import clean_text
-from ..operators.clean import (
-    all_digits,
-    code_text,
-    coerce,
-    start_value,
-    status_text,
-    year_value,
-)
+from ..operators.clean import all_digits, coerce, readings
 from ..operators.ingest import CONTRACTS_REPORT, RAW_COLUMNS, ReportSpec, extract_fields, header_layouts
 from ..operators.records import assemble_records, data_records, header_records
-from ..session import bounded_broadcast, spread
+from ..session import bounded_broadcast, new_run_dir, spread
 from ..sources.tables import SyncInputs
 
 # Order in which report records supersede each other: later wins.
@@ -80,37 +72,38 @@ class ReportSet:
 
     def _parse(self, records: DataFrame) -> DataFrame:
         raw = extract_fields(data_records(records), self.layouts, self.spec)
-        return raw.select(
+        flagged = raw.select(
             *[c for c in raw.columns if c != "text"],
             (quote_count(F.col("text")) % 2 == 1).alias("_odd_quotes"),
-            code_text().alias("code_t"),
-            status_text().alias("status_t"),
-            year_value().alias("ano_contrato"),
-            start_value().alias("inicio_vigencia"),
         )
+        return readings(flagged)
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Raw fields plus their trimmed and typed readings, parsed once and persisted.
+        """Raw fields plus their trimmed and typed readings, parsed once and written.
 
         Lines are first parsed as one record each, in the single pass that
-        reads them, while counting lines with an odd number of quotes. Only
+        reads them, while flagging lines with an odd number of quotes. Only
         deliveries holding such a line can have records that span lines;
         those deliveries alone are re-read, assembled and parsed again. The
-        record text is left out so the persisted table stays small; the
+        result is written as a table in the shared work folder and read back:
+        later stages start from it (a short lineage that survives executor
+        loss) instead of parsing again. The record text is left out; the
         per-delivery digit rule is applied later, in :attr:`coerced`.
         """
-        single = self._parse(self._line_records()).persist(StorageLevel.MEMORY_AND_DISK)
+        spark = self.lines.sparkSession
+        folder = new_run_dir(spark, "parsed")
+        self._parse(self._line_records()).write.parquet(f"{folder}/lines")
+        single = spark.read.parquet(f"{folder}/lines")
         if single.where("_odd_quotes").isEmpty():
             return single.drop("_odd_quotes")
         spanning = bounded_broadcast(single.where("_odd_quotes").select("delivery_id").distinct())
         lines = self.lines.join(spanning, "delivery_id", "left_semi")
         fixed = self._parse(assemble_records(lines))
         kept = single.join(spanning, "delivery_id", "left_anti")
-        whole = kept.unionByName(fixed).drop("_odd_quotes").persist(StorageLevel.MEMORY_AND_DISK)
-        whole.count()
-        single.unpersist()
-        return whole
+        kept.unionByName(fixed).drop("_odd_quotes").write.parquet(f"{folder}/records")
+        spanning.unpersist()
+        return spark.read.parquet(f"{folder}/records")
 
     @cached_property
     def deliveries_info(self) -> DataFrame:
@@ -137,9 +130,7 @@ class ReportSet:
             ),
             all_digits(code).alias("codes_numeric"),
             all_digits(status).alias("statuses_numeric"),
-            F.count_if(
-                year.isNull() & clean_text(F.col("ano_cotc")).try_cast("decimal(38,18)").isNotNull()
-            ).alias("fractional_years"),
+            F.count_if("fractional_year").alias("fractional_years"),
         )
         rule = self.spec.digit_codes
         flag = {"auto": None, "always": F.lit(True), "never": F.lit(False)}[rule]
@@ -195,7 +186,7 @@ class ReportSet:
         Jobs that publish call this once their output is written, since what
         they return is read back from the published files.
         """
-        for name in ("parsed", "layouts", "deliveries_info"):
+        for name in ("layouts", "deliveries_info"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
         self.lines.unpersist()
@@ -243,15 +234,7 @@ class ReportSet:
         the persisted table; only this job needs the text.
         """
         raw = self.raw_all.join(self._accepted_flags(), "delivery_id")
-        typed = coerce(
-            raw.select(
-                "*",
-                code_text().alias("code_t"),
-                status_text().alias("status_t"),
-                year_value().alias("ano_contrato"),
-                start_value().alias("inicio_vigencia"),
-            )
-        )
+        typed = coerce(readings(raw))
         return typed.where(F.col("reason").isNotNull()).select(
             "delivery_id", "line_no", "reason", F.col("text").alias("line")
         )
