@@ -35,14 +35,6 @@ def status_text() -> Column:
     return clean_text(F.col("cod_situ_cotc_atu"))
 
 
-def year_value() -> Column:
-    return parse_whole_number(clean_text(F.col("ano_cotc")))
-
-
-def start_value() -> Column:
-    return parse_date_dayfirst(clean_text(F.col("dt_inic_vig")))
-
-
 def readings(raw: DataFrame) -> DataFrame:
     """Add the trimmed and typed readings of the four raw report fields.
 

@@ -9,7 +9,6 @@ the rejected records with the reason they were dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from .reports import ReportSet
