@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.clean import KEY
-from ..operators.sequence import null_safe_differs
 from ..operators.update import latest_per_key, update_matched
 from ..plans.history import key_states
 from ..plans.reports import RECORD_ORDER, ReportSet
@@ -85,36 +84,39 @@ def batch_reports(lines: DataFrame, deliveries: DataFrame) -> ReportSet:
     return ReportSet(lines, deliveries.join(present, "delivery_id", "left_semi"))
 
 
-def status_events(clean: DataFrame, last_status: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Status-change events of one batch and the updated last status per key.
+STATE_ROW_SCHEMA = (
+    "cod_contrato string, ano_contrato bigint, delivery_id bigint, delivered_at timestamp, cod_situ string"
+)
+LAST_STATUS_SCHEMA = "cod_situ string"
+
+
+def _track_status(key, batches, state):
+    """Per contract key: compare each delivery's status with the last one seen.
 
-    Within the batch, deliveries are taken in arrival order (delivered_at,
-    then delivery_id); a key's first state in the batch is compared with its
-    stored last status. ``last_status`` has ``cod_contrato``,
-    ``ano_contrato`` and ``cod_situ``.
+    ``batches`` holds the key's states from one micro-batch (one row per
+    delivery, so at most the batch's deliveries); the last status seen
+    lives in Spark's state store.
     """
-    states = key_states(clean)
-    arrival = Window.partitionBy(*KEY).orderBy("delivered_at", "delivery_id")
-    seq = states.withColumn("_prev", F.lag(F.struct("cod_situ")).over(arrival))
-    if last_status is not None:
-        stored = last_status.select(*KEY, F.struct("cod_situ").alias("_stored"))
-        seq = seq.join(stored, list(KEY), "left")
-    else:
-        seq = seq.withColumn("_stored", F.lit(None).cast("struct<cod_situ:string>"))
-    before = F.coalesce(F.col("_prev"), F.col("_stored"))
-    events = seq.where(before.isNull() | null_safe_differs(before["cod_situ"], F.col("cod_situ"))).select(
-        "delivery_id",
-        "delivered_at",
-        *KEY,
-        before.isNull().alias("first_seen"),
-        before["cod_situ"].alias("old_cod_situ"),
-        F.col("cod_situ").alias("new_cod_situ"),
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["delivered_at", "delivery_id"])
+    seen = state.exists
+    last = state.get[0] if seen else None
+    events = []
+    for row in rows.itertuples(index=False):
+        status = None if pd.isna(row.cod_situ) else row.cod_situ
+        if not seen or status != last:
+            events.append(
+                (row.delivery_id, row.delivered_at, row.cod_contrato, row.ano_contrato, not seen, last, status)
+            )
+        seen, last = True, status
+    state.update((last,))
+    yield pd.DataFrame(
+        events,
+        columns=[
+            "delivery_id", "delivered_at", "cod_contrato", "ano_contrato", "first_seen", "old_cod_situ", "new_cod_situ",
+        ],
     )
-    latest = latest_per_key(states, KEY, ("delivered_at", "delivery_id"), ("cod_situ",)).select(*KEY, "cod_situ")
-    if last_status is None:
-        return events, latest
-    kept = last_status.join(latest.select(*KEY), list(KEY), "left_anti")
-    return events, kept.unionByName(latest)
 
 
 def status_change_stream(
@@ -122,24 +124,44 @@ def status_change_stream(
 ) -> DataFrame:
     """Emit an event whenever a key's reported status differs from the last one seen.
 
-    Refused deliveries are ignored. The last status per key is durable state
-    in the ledger; events are appended once per batch. A batch may hold
-    several files (catching up after a pause); they are taken in arrival
-    order within it. Returns all events.
+    Two streams. The first reads the landing folder and, per micro-batch,
+    reduces each accepted delivery to one state per key (a map-side
+    aggregate), publishing the result atomically by renaming a finished
+    folder into place. The second reads those states and keeps each key's
+    last status in Spark's state store with ``applyInPandasWithState``:
+    only keys present in a batch are touched, and a group holds at most the
+    batch's deliveries for one key. Events go to a file sink, each exactly
+    once. Refused deliveries are ignored. Returns all events.
     """
+    staging, published = f"{root}/states/_staging", f"{root}/states/published"
 
     def handle(lines: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
-        previous = ledger.latest_before(batch_id)
-        last_status = ledger.read("state", previous) if previous else None
-        clean = batch_reports(lines, deliveries).clean
-        events, state = status_events(clean, last_status)
+        states = key_states(batch_reports(lines, deliveries).clean).select(
+            *KEY, "delivery_id", "delivered_at", "cod_situ"
+        )
         token = ledger.new_token(batch_id)
-        events.write.parquet(ledger.path("events", token))
-        state.write.parquet(ledger.path("state", token))
+        states.write.parquet(f"{staging}/{token}")
+        fs, target = ledger._fs(f"{published}/{token}")
+        fs.mkdirs(target.getParent())
+        fs.rename(ledger._fs(f"{staging}/{token}")[1], target)
         ledger.commit(token)
 
-    ledger = run_landing_stream(spark, landing, root, handle, max_files_per_trigger)
-    return ledger.read_all("events", EVENT_SCHEMA)
+    ledger = run_landing_stream(spark, landing, f"{root}/states", handle, max_files_per_trigger)
+    fs, folder = ledger._fs(published)
+    fs.mkdirs(folder)
+    query = (
+        spark.readStream.schema(STATE_ROW_SCHEMA)
+        .parquet(f"{published}/*")
+        .groupBy(*KEY)
+        .applyInPandasWithState(_track_status, EVENT_SCHEMA, LAST_STATUS_SCHEMA, "append", "NoTimeout")
+        .writeStream.format("parquet")
+        .option("path", f"{root}/events")
+        .option("checkpointLocation", f"{root}/_events_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
 
 
 def delivery_counts(reports: ReportSet) -> DataFrame:
