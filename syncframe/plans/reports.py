@@ -88,6 +88,7 @@ class ReportSet:
         source = lines.select("delivery_id", "line_no", "line")
         self.snapshot = snapshot_key(source, spec)
         self.lines = spread(source, "delivery_id", "line_no")
+        self._owns_lines = self.lines is not source
         self.deliveries = deliveries
         self.spec = spec
 
@@ -248,7 +249,8 @@ class ReportSet:
         for name in ("layouts", "deliveries_info"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
-        self.lines.unpersist()
+        if self._owns_lines:
+            self.lines.unpersist()
 
     def accepted_info(self) -> DataFrame:
         return self.deliveries_info.where("accepted")
