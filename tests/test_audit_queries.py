@@ -48,3 +48,25 @@ def test_registry_as_of_bounds(spark, sf01):
 
 def test_registry_as_of_default_date(spark, sf01):
     assert_same(apply.registry_as_of(spark, sf01), sf01, apply.REGISTRY_AS_OF_MIDPOINT_SQL)
+
+
+@pytest.mark.parametrize("delivery", [1, 5])
+def test_report_apply_of_an_accepted_delivery(spark, sf01, delivery):
+    out = apply.report_apply(spark, sf01, delivery)
+    assert_same(out, sf01, apply.single_delivery_sql(delivery))
+    assert_same(apply.report_apply(spark, sf01, delivery), sf01, apply.single_delivery_sql(delivery))
+
+
+def test_report_apply_without_status_column_nulls_matched_statuses(spark, sf01):
+    from pyspark.sql import functions as F
+
+    out = apply.report_apply(spark, sf01, 5)
+    matched = apply.apply_delivery(spark, apply.SyncInputs.from_folder(spark, sf01), 5).where("_matched")
+    assert matched.count() > 0
+    assert matched.where(F.col("cod_situ").isNotNull()).count() == 0
+    assert out.count() == spark.read.parquet(f"{sf01}/contract_registry.parquet").count()
+
+
+def test_report_apply_of_a_missing_delivery_fails(spark, sf01):
+    with pytest.raises(FileNotFoundError):
+        apply.report_apply(spark, sf01, 999_999)
