@@ -38,8 +38,13 @@ RECORD_ORDER = ("report_date", "delivered_at", "delivery_id", "line_no")
 DELIVERY_ORDER = ("report_date", "delivered_at", "delivery_id")
 
 
+# Version of the parsing rules; part of every snapshot key, so a parse written
+# under other rules is never reused.
+PARSE_RULES = "1"
+
+
 def snapshot_key(lines: DataFrame, spec: ReportSpec) -> str | None:
-    """Identity of a line table read from files: its files, plan and report spec.
+    """Identity of a line table read from files: its files, canonical plan, spec and rules.
 
     Spark writes every Parquet data file under a new unique name, so a
     rewritten table lists different files and gets a new key. Tables not read
@@ -49,7 +54,8 @@ def snapshot_key(lines: DataFrame, spec: ReportSpec) -> str | None:
     files = sorted(lines.inputFiles())
     if not files or not all(f.endswith(".parquet") for f in files):
         return None
-    identity = repr((files, lines.semanticHash(), repr(spec)))
+    plan = lines._jdf.queryExecution().analyzed().canonicalized().toString()
+    identity = repr((files, plan, repr(spec), PARSE_RULES))
     return hashlib.sha256(identity.encode()).hexdigest()[:32]
 
 
