@@ -73,3 +73,17 @@ def test_parsed_fields_of_a_spanning_record(spark):
     )
     short = reports.clean.where((F.col("delivery_id") == 1) & (F.col("line_no") == 9)).first()
     assert short["cod_situ"] is None
+
+
+def test_a_delivery_without_lines_is_refused(spark):
+    reports = report_set(spark, FILES)
+    extra = spark.createDataFrame(
+        [(9, "S", "f9.csv", dt.date(2025, 1, 9), dt.datetime(2025, 1, 9, 6, 0, 0))],
+        "delivery_id bigint, report_series string, file_name string, report_date date, delivered_at timestamp",
+    )
+    with_empty = ReportSet(reports.lines, reports.deliveries.unionByName(extra))
+    info = {r["delivery_id"]: r for r in with_empty.deliveries_info.collect()}
+    assert not info[9]["accepted"]
+    assert list(info[9]["missing_columns"]) == ["ano_cotc", "cod_cotc", "dt_inic_vig"]
+    assert info[9]["records"] == 0
+    assert info[1]["accepted"] and info[2]["accepted"]
