@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm.shingles import mixed, shingle_hashes, shingle_sets, text_slices
+from syncframe.llm.shingles import mixed, shingle_hashes, shingle_sets
 from syncframe.llm.similar_groups import similar_components
 from syncframe.llm.storage import read_table, small_side, stored
+from syncframe.llm.text_bytes import text_slices
 
 MIN_PERCENT = 75
 

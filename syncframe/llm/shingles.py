@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from syncframe.llm.text_bytes import runs, utf8_bytes, word_bounds
 
 WORDS_PER_SHINGLE = 5
-SLICE_BYTES = 2_000_000
 
 _random = np.random.default_rng(20240601)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -36,36 +35,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, part) of a text column in parts of about ``SLICE_BYTES``, at least one text each."""
-    sizes = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))])
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(sizes, sizes[row] + SLICE_BYTES, "right")) - 1)
-        yield row, texts.slice(row, end - row)
-        row = end
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words start (one more than texts)."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    if texts.offset:
-        texts = pa.concat_arrays([texts, pa.array([], pa.large_string())])
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = utf8_bytes(texts)
+    starts, ends, first = word_bounds(data, offsets, _IN_WORD)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    inside = np.concatenate([[False], _IN_WORD[data], [False]])
-    borders = offsets[:-1][offsets[:-1] < len(data)]
-    before, after = inside[:-2].copy(), inside[2:].copy()
-    before[borders] = False
-    after[borders[borders > 0] - 1] = False
-    starts = np.flatnonzero(inside[1:-1] & ~before)
-    ends = np.flatnonzero(inside[1:-1] & ~after) + 1
+        return np.zeros(0, np.uint64), first
     up, down = _powers(1 << int(len(data)).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * down[starts]), first
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +55,7 @@ def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(at)
     sizes = np.where(counts >= WORDS_PER_SHINGLE, counts - WORDS_PER_SHINGLE + 1, np.minimum(counts, 1))
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    first = np.repeat(at[:-1] - starts[:-1], sizes) + np.arange(starts[-1])
+    first = runs(at[:-1], sizes)
     padded = np.concatenate([words, np.zeros(WORDS_PER_SHINGLE, np.uint64)])
     length = np.repeat(np.minimum(counts, WORDS_PER_SHINGLE), sizes)
     hashes = length.astype(np.uint64)
