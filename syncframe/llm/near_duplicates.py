@@ -22,8 +22,8 @@ TREES = 16
 DEPTH = 8
 SMALL_NODE = 40
 
-# Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average; 38 is six deviations more.
-MAX_DIFFERING_BITS = 38
+# Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average; 29 is three and a half deviations more.
+MAX_DIFFERING_BITS = 29
 
 _MASKS = np.random.default_rng(7).integers(0, 2**64, TREES * DEPTH, dtype=np.uint64)
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens array<int>, bits struct<a: bigint, b: bigint>"
