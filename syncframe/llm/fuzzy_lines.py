@@ -94,7 +94,7 @@ def _line_components(documents: DataFrame) -> DataFrame:
     def confirm(pairs: DataFrame) -> DataFrame:
         return _confirmed(pairs, documents, signatures.select("line_id", "in_doc"))
 
-    found = similar_components(members, _differing_hashes, MAX_DIFFERING_HASHES, confirm)
+    found = similar_components(members, 1, _differing_hashes, MAX_DIFFERING_HASHES, confirm)
     return found.withColumnRenamed("id", "line_id")
 
 
@@ -129,11 +129,11 @@ def _signatures(lines: DataFrame) -> DataFrame:
     )
     bands = [F.xxhash64(F.lit(b), *(f"low_{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
     bits = [F.shiftleft(F.col(f"low_{i}").bitwiseAND(F.lit(3)), 2 * i) for i in range(len(_MASKS))]
-    return lowest.select("line_id", "in_doc", F.array(*bands).alias("bands"), reduce(F.Column.bitwiseOR, bits).alias("bits"))
+    return lowest.select("line_id", "in_doc", F.array(*bands).alias("bands"), F.array(reduce(F.Column.bitwiseOR, bits)).alias("bits"))
 
 
 def _differing_hashes(one: str, other: str) -> F.Column:
-    differing = F.col(one).bitwiseXOR(F.col(other))
+    differing = F.get(one, F.lit(0)).bitwiseXOR(F.get(other, F.lit(0)))
     return F.bit_count(differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(F.lit(_LOW_BITS)))
 
 

@@ -21,12 +21,13 @@ MIN_PERCENT = 75
 TREES = 16
 DEPTH = 8
 SMALL_NODE = 40
+SKETCH_WORDS = TREES * DEPTH // 64
 
 # Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average; 29 is three and a half deviations more.
 MAX_DIFFERING_BITS = 29
 
 _MASKS = np.random.default_rng(7).integers(0, 2**64, TREES * DEPTH, dtype=np.uint64)
-SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens array<int>, bits struct<a: bigint, b: bigint>"
+SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens array<int>, bits array<bigint>"
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("id"), "tokens", "bits")
     )
     found = similar_components(
-        _leaves(distinct), _differing_bits, MAX_DIFFERING_BITS, lambda pairs: _confirmed(pairs, documents)
+        _leaves(distinct), SKETCH_WORDS, _differing_bits, MAX_DIFFERING_BITS, lambda pairs: _confirmed(pairs, documents)
     )
     classed = stored(
         classes.join(found, classes["rep"] == found["id"], "left").select(
@@ -110,7 +111,7 @@ def _sketch_columns(texts: pa.Array) -> list[pa.Array]:
         pa.array(sizes),
         *(pa.array(d.view(np.int64)) for d in digests),
         pa.ListArray.from_arrays(places, pa.array(tokens.ravel())),
-        pa.StructArray.from_arrays([pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())], ["a", "b"]),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(bits.ravel())),
     ]
 
 
@@ -138,7 +139,7 @@ def _leaves(distinct: DataFrame) -> DataFrame:
 
 
 def _differing_bits(one: str, other: str) -> F.Column:
-    return F.bit_count(F.col(one)["a"].bitwiseXOR(F.col(other)["a"])) + F.bit_count(F.col(one)["b"].bitwiseXOR(F.col(other)["b"]))
+    return sum(F.bit_count(F.get(one, F.lit(w)).bitwiseXOR(F.get(other, F.lit(w)))) for w in range(SKETCH_WORDS))
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
