@@ -74,6 +74,13 @@ def canonical_digits(col: Column) -> Column:
     return F.when(is_digit_string(col), plain).otherwise(col)
 
 
+# Sign, digits before and after the point, and exponent.
+_DECIMAL_NUMBER = r"^\s*([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
+
+# Leading zeros included; a 64-bit number has 19 digits.
+MAX_WHOLE_DIGITS = 1_000
+
+
 def parse_whole_number(col: Column) -> Column:
     """Read a decimal number (exponent allowed) as a bigint when it is whole.
 
@@ -81,8 +88,14 @@ def parse_whole_number(col: Column) -> Column:
     decimals, letters, infinities and values outside the signed 64-bit range
     give null.
     """
-    number = col.try_cast("decimal(38,18)")
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    parts = [F.regexp_extract(col, _DECIMAL_NUMBER, i) for i in range(1, 5)]
+    sign, whole, fraction, exponent = parts
+    digits = F.concat(whole, fraction)
+    point = F.char_length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, "0")).otherwise("0")
+    after = F.when(point > 0, F.substring(digits, point + 1, F.char_length(digits))).otherwise(digits)
+    value = F.when(digits.rlike("^0+$"), F.lit("0")).when((point <= MAX_WHOLE_DIGITS) & after.rlike("^0*$"), F.concat(sign, before))
+    return F.when(digits != "", value.try_cast("bigint"))
 
 
 def parse_date_dayfirst(col: Column) -> Column:

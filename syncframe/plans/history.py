@@ -19,7 +19,7 @@ from ..operators.update import latest_per_key
 from ..sinks.publish import Publication, current_version, read_published
 from .reports import DELIVERY_ORDER, RECORD_ORDER, ReportSet
 from .stages_sql import STAGES_SQL
-from .sync import registry_root, winners
+from .sync import state_root, winners
 
 STATE = ("inicio_vigencia", "cod_situ")
 
@@ -235,7 +235,7 @@ def _has_tables(spark: SparkSession, folder: str, names: tuple[str, ...]) -> boo
 def contract_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Dated history of each key's reported start date and status, kept as a table runs extend."""
     reports = ReportSet.from_folder(spark, folder)
-    return extend_history(spark, reports, registry_root(spark, folder, name="status_history"))
+    return extend_history(spark, reports, state_root(spark, folder, "status_history"))
 
 
 def start_date_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,19 +188,24 @@ def code_number(code) -> F.Column:
     return canonical_digits(code)
 
 
+def _compared_code(code) -> F.Column:
+    """Codes made only of digits by their integer value, other codes (signed ones too) unchanged."""
+    return F.when(code.rlike("^[0-9]+$"), F.regexp_extract(code, "^0*([0-9]+)$", 1)).otherwise(code)
+
+
 def near_miss_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Registry rows an unmatched report key probably means (case, padding or leading zeros)."""
     inputs = SyncInputs.from_folder(spark, folder)
     clean = ReportSet.from_inputs(inputs).clean
     unmatched = unmatched_keys(clean, inputs.registry).select(*KEY).distinct()
-    report_side = unmatched.withColumn("_form", code_number(F.upper("cod_contrato")))
+    report_side = unmatched.withColumn("_form", _compared_code(F.upper("cod_contrato")))
     registry = inputs.registry.where(
         F.col("cod_contrato").isNotNull() & F.col("ano_contrato").isNotNull()
     ).select(
         "contract_id",
         F.col("cod_contrato").alias("registry_code"),
         "ano_contrato",
-        code_number(F.upper(trim_ws(F.col("cod_contrato")))).alias("_form"),
+        _compared_code(F.upper(trim_ws(F.col("cod_contrato")))).alias("_form"),
     )
     return report_side.join(registry, ["ano_contrato", "_form"]).select(
         "cod_contrato", "ano_contrato", "contract_id", "registry_code"

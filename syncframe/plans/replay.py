@@ -27,7 +27,7 @@ from ..sinks.publish import Publication, read_published
 from ..sources.tables import SyncInputs
 from ..streaming.ledger import BatchLedger
 from .reports import DELIVERY_ORDER, RECORD_ORDER, ReportSet
-from .sync import ASSIGNED, registry_root
+from .sync import ASSIGNED, state_root
 
 log = logging.getLogger("syncframe")
 
@@ -102,7 +102,7 @@ def recorded_steps(ledger: BatchLedger) -> DataFrame:
 def delivery_replay_resume(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
     """Replay (or resume replaying) every delivery in ``folder`` and publish the final registry."""
     inputs = SyncInputs.from_folder(spark, folder)
-    root = registry_root(spark, folder, name="replay")
+    root = state_root(spark, folder, "replay")
     ledger = replay_deliveries(spark, inputs, f"{root}/steps", stop_after)
     publication = Publication(spark, f"{root}/registry")
     publication.write("registry", replayed_registry(inputs.registry, ledger))

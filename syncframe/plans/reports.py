@@ -19,8 +19,6 @@ persisted and counted for the broadcast size check.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from ..functions.csv import quote_count
 from ..operators.clean import all_digits, coerce, readings
 from ..operators.ingest import CONTRACTS_REPORT, RAW_COLUMNS, ReportSpec, extract_fields, header_layouts
 from ..operators.records import assemble_records, data_records, header_records
-from ..session import bounded_broadcast, new_run_dir, spread, work_dir
+from ..session import bounded_broadcast, new_run_dir
 from ..sources.tables import SyncInputs
 
 # Order in which report records supersede each other: later wins.
@@ -38,63 +36,11 @@ RECORD_ORDER = ("report_date", "delivered_at", "delivery_id", "line_no")
 DELIVERY_ORDER = ("report_date", "delivered_at", "delivery_id")
 
 
-# Version of the parsing rules; part of every snapshot key, so a parse written
-# under other rules is never reused.
-PARSE_RULES = "1"
-
-
-def snapshot_key(lines: DataFrame, spec: ReportSpec) -> str | None:
-    """Identity of a line table read from files: its files, canonical plan, spec and rules.
-
-    Spark writes every Parquet data file under a new unique name, so a
-    rewritten table lists different files and gets a new key. Tables not read
-    from Parquet files (in-memory rows, text files that may be rewritten in
-    place) have no key and are parsed afresh.
-    """
-    files = sorted(lines.inputFiles())
-    if not files or not all(f.endswith(".parquet") for f in files):
-        return None
-    plan = lines._jdf.queryExecution().analyzed().canonicalized().toString()
-    identity = repr((files, plan, repr(spec), PARSE_RULES))
-    return hashlib.sha256(identity.encode()).hexdigest()[:32]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-_DONE = "_done-"
-
-
-def _finished_parse(spark: SparkSession, shared: str) -> str | None:
-    """Table folder of the first finished parse under ``shared``, if any."""
-    fs, folder = _fs(spark, shared)
-    if not fs.exists(folder):
-        return None
-    marks = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(_DONE))
-    if not marks:
-        return None
-    run, table = marks[0][len(_DONE):].split("-", 1)
-    return f"{shared}/{run}/{table}"
-
-
-def _mark_parse(spark: SparkSession, shared: str, result: str) -> None:
-    """Mark a finished parse; the marker's name says where its table is."""
-    run, table = result[len(shared) + 1:].split("/", 1)
-    fs, marker = _fs(spark, f"{shared}/{_DONE}{run}-{table}")
-    fs.createNewFile(marker)
-
-
 class ReportSet:
     """Lazy, shared stages of report processing for one set of deliveries."""
 
     def __init__(self, lines: DataFrame, deliveries: DataFrame, spec: ReportSpec = CONTRACTS_REPORT):
-        source = lines.select("delivery_id", "line_no", "line")
-        self.snapshot = snapshot_key(source, spec)
-        self.lines = spread(source, "delivery_id", "line_no")
-        self._owns_lines = self.lines is not source
+        self.lines = lines.select("delivery_id", "line_no", "line")
         self.deliveries = deliveries
         self.spec = spec
 
@@ -142,18 +88,12 @@ class ReportSet:
         those deliveries alone are re-read, assembled and parsed again. The
         result is written as a table in the shared work folder and read back:
         later stages start from it (a short lineage that survives executor
-        loss) instead of parsing again. When the lines come from files, the
-        table is kept per input snapshot (see :func:`snapshot_key`), so every
-        job over the same snapshot shares one parse. The record text is left out; the
+        loss) instead of parsing again. Every report set parses its present
+        input; nothing is kept for later runs. The record text is left out; the
         per-delivery digit rule is applied later, in :attr:`coerced`.
         """
         spark = self.lines.sparkSession
-        shared = f"{work_dir(spark)}/parsed/{self.snapshot}" if self.snapshot else None
-        if shared:
-            done = _finished_parse(spark, shared)
-            if done:
-                return spark.read.parquet(done)
-        folder = f"{shared}/{uuid.uuid4().hex}" if shared else new_run_dir(spark, "parsed")
+        folder = new_run_dir(spark, "parsed")
         self._parse(self._line_records()).write.parquet(f"{folder}/lines")
         single = spark.read.parquet(f"{folder}/lines")
         if single.where("_odd_quotes").isEmpty():
@@ -166,9 +106,6 @@ class ReportSet:
             kept.unionByName(fixed).write.parquet(f"{folder}/records")
             spanning.unpersist()
             result = f"{folder}/records"
-        if shared:
-            _mark_parse(spark, shared, result)
-            result = _finished_parse(spark, shared) or result
         return spark.read.parquet(result).drop("_odd_quotes")
 
     @cached_property
@@ -255,8 +192,6 @@ class ReportSet:
         for name in ("layouts", "deliveries_info"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
-        if self._owns_lines:
-            self.lines.unpersist()
 
     def accepted_info(self) -> DataFrame:
         return self.deliveries_info.where("accepted")

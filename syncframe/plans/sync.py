@@ -22,7 +22,7 @@ from ..operators.clean import KEY
 from ..operators.update import latest_per_key, update_matched
 from ..session import work_dir
 from ..sinks.publish import Publication, read_published
-from ..sources.tables import SyncInputs
+from ..sources.tables import SyncInputs, deliveries_fingerprint
 from .reports import RECORD_ORDER, ReportSet
 from .stages_sql import STAGES_SQL
 
@@ -123,6 +123,11 @@ def registry_root(spark: SparkSession, folder: str, name: str = "contract_regist
     return f"{work_dir(spark)}/published/{name}-{digest}"
 
 
+def state_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Root of the state that a job resumes, for an input folder as its reports are now."""
+    return f"{registry_root(spark, folder, name)}-{deliveries_fingerprint(spark, folder)}"
+
+
 def run_sync(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncResult:
     """Sync the registry from every accepted delivery and publish it at ``root``.
 

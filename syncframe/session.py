@@ -63,18 +63,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     rows = df.count()
     log.debug("side table of %d rows", rows)
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` over every core when its scan yields fewer splits than cores.
-
-    Small inputs stored in few Parquet row groups would otherwise be parsed
-    by a handful of tasks. Large inputs already have more splits than cores
-    and pass through untouched, so no shuffle is added where it would cost.
-    A spread input is small by definition, so it is persisted to be
-    shuffled once for all the jobs that read it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys).persist(StorageLevel.MEMORY_AND_DISK)

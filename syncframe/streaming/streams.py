@@ -68,6 +68,7 @@ def run_landing_stream(
     query = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")  # files that arrive late carry old modification times
         .parquet(landing)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", f"{root}/_checkpoint")

@@ -1,8 +1,8 @@
-"""Size-checked broadcasts and input spreading."""
+"""Size-checked broadcasts."""
 
 from __future__ import annotations
 
-from syncframe.session import bounded_broadcast, spread
+from syncframe.session import bounded_broadcast
 
 
 def hinted(df) -> bool:
@@ -13,12 +13,3 @@ def test_broadcast_only_within_the_row_bound(spark):
     small = spark.range(10)
     assert hinted(bounded_broadcast(small, max_rows=10))
     assert not hinted(bounded_broadcast(spark.range(11), max_rows=10))
-
-
-def test_spread_leaves_well_split_inputs_alone(spark):
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many, "id") is many
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_few = spread(few, "id")
-    assert spread_few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_few.count() == 1000

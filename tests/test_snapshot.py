@@ -1,30 +1,32 @@
-"""Parsed report tables are shared per input snapshot, never across different inputs."""
+"""Every run reads its present input, also when a table is rewritten under the same path."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from syncframe.operators.ingest import ReportSpec
-from syncframe.plans.reports import ReportSet, snapshot_key
-from syncframe.sources.tables import LINES, read_table
-
-
-def test_same_files_share_a_key_and_filters_or_specs_do_not(spark, sf01):
-    lines = read_table(spark, sf01, LINES).select("delivery_id", "line_no", "line")
-    again = read_table(spark, sf01, LINES).select("delivery_id", "line_no", "line")
-    spec = ReportSpec()
-    assert snapshot_key(lines, spec) is not None
-    assert snapshot_key(lines, spec) == snapshot_key(again, spec)
-    assert snapshot_key(lines.where(F.col("delivery_id") == 1), spec) != snapshot_key(lines, spec)
-    assert snapshot_key(lines, ReportSpec(digit_codes="never")) != snapshot_key(lines, spec)
-
-
-def test_rows_built_in_memory_have_no_key(spark):
-    rows = spark.createDataFrame([(1, 1, "COD_COTC")], "delivery_id bigint, line_no bigint, line string")
-    assert snapshot_key(rows, ReportSpec()) is None
+import shutil
 
+from pyspark.sql import functions as F
 
-def test_sets_over_one_snapshot_read_the_same_parse(spark, sf01):
-    first = ReportSet.from_folder(spark, sf01).parsed.inputFiles()
-    second = ReportSet.from_folder(spark, sf01).parsed.inputFiles()
-    assert first == second
+from syncframe.functions.text import parse_whole_number
+from syncframe.plans.history import contract_status_history
+from syncframe.plans.ingest import report_clean
+from syncframe.plans.replay import delivery_replay_resume
+
+
+def test_a_rewritten_table_changes_the_results(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(sf001, folder)
+    jobs = (report_clean, contract_status_history, delivery_replay_resume)
+    before = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+    lines = spark.read.parquet(f"{sf001}/report_lines.parquet")
+    later = F.when(F.col("line_no") > 1, F.regexp_replace("line", "/2024", "/2023")).otherwise(F.col("line"))
+    lines.withColumn("line", later).toPandas().to_parquet(f"{folder}/report_lines.parquet")
+    spark.catalog.refreshByPath(folder)
+    after = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+    for old, new in zip(before, after):
+        assert old != new
+
+
+def test_years_are_read_exactly(spark):
+    texts = ["2024", "2024.0", "2.024e3", "+7", "-0", "0e99", "1e-30", "2024.0000000000000000001", "9223372036854775808", ".", "", "2024.5", "20240e-1"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [2024, 2024, 2024, 7, 0, 0, None, None, None, None, None, None, 2024]
