@@ -68,7 +68,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that repeat a benchmark item."""
     leaking = stored(benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct(), "leaking-docs")
-    return documents.join(small_side(leaking), F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    leaking = small_side(leaking)
+    return documents.join(leaking, documents["doc_id"] == leaking["leaking_id"], "left_anti")
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

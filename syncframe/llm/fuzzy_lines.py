@@ -37,8 +37,8 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
 
     Blank lines always stay. A null text stays null, with n_lines 0. Fully
     repeated rows keep and lose the same lines. Rows without a doc_id are left
-    as they are and take no part. All other columns pass through; an empty
-    table gives no rows.
+    as they are and take no part. Other columns pass through, but
+    for earlier ones named n_lines or n_removed; an empty table gives no rows.
     """
     places = stored(_lines(documents).drop("line"), "line-places")
     components = stored(_line_components(documents), "line-components")
@@ -54,17 +54,19 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
         .groupBy(F.col("place.doc_id").alias("surplus_id"), F.col("place.text_hash").alias("surplus_hash"))
         .agg(F.collect_set("place.line_no").alias("surplus"))
     )
-    lines = F.split("text", "\n", -1)
-    kept_places = F.array_except(F.sequence(F.lit(0), F.size("split_lines") - 1), "surplus")
-    kept_text = F.array_join(F.transform(kept_places, lambda i: F.get("split_lines", i)), "\n")
-    own_surplus = (F.col("doc_id") == F.col("surplus_id")) & (F.xxhash64("text") == F.col("surplus_hash"))
-    return (
-        documents.withColumn("split_lines", lines)
-        .join(small_side(stored(surplus, "surplus-lines")), own_surplus, "left")
-        .withColumn("text", F.when(F.col("surplus").isNull(), F.col("text")).otherwise(kept_text))
-        .withColumn("n_lines", F.when(F.col("split_lines").isNull(), 0).otherwise(F.size("split_lines")).cast("bigint"))
-        .withColumn("n_removed", F.when(F.col("surplus").isNull(), 0).otherwise(F.size("surplus")).cast("bigint"))
-        .drop("split_lines", "surplus_id", "surplus_hash", "surplus")
+    kept_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "surplus")
+    kept_text = F.array_join(F.transform(kept_places, lambda i: F.get("lines", i)), "\n")
+    # The row travels as one value, so that none of its columns can clash with those of the join.
+    rows = documents.select(F.struct("*").alias("row"), F.split("text", "\n", -1).alias("lines"))
+    own_surplus = (F.col("row.doc_id") == F.col("surplus_id")) & (F.xxhash64("row.text") == F.col("surplus_hash"))
+    new = {
+        "text": F.when(F.col("surplus").isNull(), F.col("row.text")).otherwise(kept_text),
+        "n_lines": F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("bigint"),
+        "n_removed": F.when(F.col("surplus").isNull(), 0).otherwise(F.size("surplus")).cast("bigint"),
+    }
+    others = [F.col("row")[name].alias(name) for name in documents.columns if name not in new]
+    return rows.join(small_side(stored(surplus, "surplus-lines")), own_surplus, "left").select(
+        *others, *(column.alias(name) for name, column in new.items())
     )
 
 

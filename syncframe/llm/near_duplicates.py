@@ -76,7 +76,7 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without near copies: the row with the smallest doc_id of each component stays."""
     dropped = near_duplicates(documents).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
     dropped = small_side(stored(dropped, "near-copies"))
-    return documents.join(dropped, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return documents.join(dropped, documents["doc_id"] == dropped["copy_id"], "left_anti")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

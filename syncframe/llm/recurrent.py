@@ -151,4 +151,5 @@ def train(scorer: RecurrentScorer, data, windows: np.ndarray, labels: np.ndarray
                 first[k] += 0.1 * (gradient - first[k])
                 second[k] += 0.01 * (gradient**2 - second[k])
                 change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)
-                scorer.weights[k] -= (rate * change).astype(np.float32)
+                # Vectors of single words learn slowly, or a few documents would be told apart by their rare words.
+                scorer.weights[k] -= ((0.3 * rate if k in ("words", "grams") else rate) * change).astype(np.float32)

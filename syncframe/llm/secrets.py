@@ -128,7 +128,10 @@ def train(lines: list[str]) -> LinearChain:
         return "".join(draw.choices(alphabet, k=draw.randint(low, high)))
 
     texts, marks = [], []
-    for line in lines or ["a line of plain words"]:
+    # Lines with digits may hold secrets that nothing marks.
+    lines = [line for line in lines if not re.search("[0-9]", line)] or ["a line of plain words"]
+    for i in range(TRAINING_LINES):
+        line = lines[i % len(lines)]
         words = line.split()[:20] or ["word"]
         at = draw.randint(0, len(words))
         name = draw.choice(["password", "secret", "token", "api key", "api_key", "private key", "credentials", "bearer"])

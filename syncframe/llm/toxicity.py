@@ -176,7 +176,8 @@ def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those predicted toxic."""
     scored = score_toxicity(documents, train_toxicity(documents, labels))
     toxic = stored(scored.where("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct(), "toxic-docs")
-    return documents.join(small_side(toxic), F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    toxic = small_side(toxic)
+    return documents.join(toxic, documents["doc_id"] == toxic["toxic_id"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
