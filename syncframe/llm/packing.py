@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
@@ -20,7 +20,9 @@ from syncframe.llm.storage import read_table, small_side, stored
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 PIECES_PER_BUCKET = 50_000
-CACHED_WORDS = 400_000
+
+# How byte_bpe_50k splits a text before it merges bytes.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -42,7 +44,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     repeat a doc_id, or lack one, are packed like any other. Other columns are
     ignored; an empty table gives no rows.
     """
-    vocabulary = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    vocabulary = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
     pieces = stored(
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(lambda batches: _pieces(batches, vocabulary), PIECES),
         "pieces",
@@ -136,51 +138,26 @@ def _filling(gap: int, lengths: list[int], left: dict[int, int], pattern: list[i
     return None
 
 
-class _Encoder:
-    """Token ids of texts as little-endian bytes, remembering the ids of frequent words."""
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        # A blank before a visible character always starts a new token, so words can be encoded one by one,
-        # unless blanks stand next to other white space.
-        self._uneven = re.compile(r" (?=\s|$)")
-
-    def ids(self, text: str) -> bytes:
-        if self._uneven.search(text):
-            return self._encoded([text])[0]
-        first, *words = text.split(" ")
-        words = [first, *(" " + word for word in words)]
-        known = self._known
-        missing = list({word for word in words if word not in known})
-        if missing:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self._encoded(missing)))
-        return b"".join([known[word] for word in words])
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
+@lru_cache(maxsize=1)
+def _encoding(vocabulary: str):
+    """The byte-level encoding whose ranks ``vocabulary`` lists, without special tokens."""
+    import tiktoken
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    encoding = _encoding(vocabulary)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = encoder.ids(text.as_py() or "") + end
-            total = len(ids) // 4
+            ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
+            total = len(ids)
             cuts = [0, *range(total % SEQUENCE_TOKENS or SEQUENCE_TOKENS, total + 1, SEQUENCE_TOKENS)]
             for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
+                rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b])))
         columns = list(zip(*rows)) or [()] * 5
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"])
