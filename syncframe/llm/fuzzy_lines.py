@@ -148,22 +148,26 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, homes: DataFrame) -> Data
     wanted = stored(homes.join(small_side(stored(wanted, "compared-lines")), "line_id", "left_semi"), "compared-homes")
     holders = stored(wanted.select(F.col("in_doc").alias("doc_id")).distinct(), "compared-docs")
     lines = _lines(documents.join(small_side(holders), "doc_id", "left_semi")).join(small_side(wanted), "line_id", "left_semi")
-    texts = stored(lines.groupBy("line_id").agg(F.first(F.encode("line", "UTF-16BE")).alias("utf16")), "compared-texts")
+    texts = lines.groupBy("line_id").agg(F.first(F.encode("line", "UTF-16BE")).alias("utf16"))
+    texts = stored(texts.withColumn("size", F.size(F.array_distinct(_shingles("utf16")))), "compared-texts")
+    one, other = (texts.select(F.col("line_id").alias(x), F.struct("size", "utf16").alias(f"text_{x}")) for x in "ab")
+    sizes = [F.col("text_a.size"), F.col("text_b.size")]
     compared = (
-        pairs.join(texts.select(F.col("line_id").alias("a"), F.col("utf16").alias("utf16_a")), "a")
-        .join(texts.select(F.col("line_id").alias("b"), F.col("utf16").alias("utf16_b")), "b")
-        .select("a", "b", _shingle_set("utf16_a").alias("set_a"), _shingle_set("utf16_b").alias("set_b"))
-        .select("a", "b", (F.size("set_a") + F.size("set_b")).alias("sizes"), F.size(F.array_intersect("set_a", "set_b")).alias("shared"))
+        pairs.join(one, "a")
+        .join(other, "b")
+        # The smaller set can't share more than all it has.
+        .where(F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes))
+        .select("a", "b", sum(sizes).alias("sizes"), F.size(F.array_intersect(_shingles("text_a.utf16"), _shingles("text_b.utf16"))).alias("shared"))
     )
-    # Stored before the filter, which would otherwise build the sets once for each of their uses.
+    # Stored before the filter, which would otherwise build the sets once for each use of ``shared``.
     return stored(compared, "compared-pairs").where(F.col("shared") >= MIN_SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _shingle_set(utf16: str) -> F.Column:
-    """The distinct shingle hashes of a line. As a lambda's variable, the line isn't copied for each shingle."""
+def _shingles(utf16: str) -> F.Column:
+    """The shingle hashes of a line. As a lambda's variable, the line isn't copied for each shingle."""
 
     def hashes(text: F.Column) -> F.Column:
         last = F.greatest(F.lit(0), (F.octet_length(text) / 2).cast("int") - SHINGLE_CHARS)
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda place: _shingle(text, place)))
+        return F.transform(F.sequence(F.lit(0), last), lambda place: _shingle(text, place))
 
     return F.transform(F.array(utf16), hashes)[0]
