@@ -12,7 +12,7 @@ from syncframe.llm.similar_groups import similar_components
 from syncframe.llm.storage import read_table, small_side, stored
 
 SHINGLE_CHARS = 8
-STRIDE = 4
+STRIDE = 16
 MIN_SIMILARITY = 0.8
 
 # Eight bands of three hashes bring 99.7% of the line pairs of similarity 0.8 together, and more above it.
@@ -91,12 +91,10 @@ def _line_components(documents: DataFrame) -> DataFrame:
     signatures = stored(_signatures(_lines(documents)), "signatures")
     nodes = signatures.select(F.explode("bands").alias("node"), F.col("line_id").alias("id"), "bits")
     shared = stored(nodes.groupBy("node").count().where("count > 1").select("node"), "shared-bands")
-    members = nodes.join(small_side(shared), "node", "left_semi")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return _confirmed(pairs, documents, signatures.select("line_id", "in_doc"))
-
-    found = similar_components(members, 1, _differing_hashes, MAX_DIFFERING_HASHES, confirm)
+    members = stored(nodes.join(small_side(shared), "node", "left_semi"), "band-members")
+    candidates = members.select(F.col("id").alias("line_id")).distinct()
+    texts = _texts(documents, signatures.select("line_id", "in_doc").join(candidates, "line_id", "left_semi"))
+    found = similar_components(members, 1, _differing_hashes, MAX_DIFFERING_HASHES, lambda pairs: _confirmed(pairs, texts))
     return found.withColumnRenamed("id", "line_id")
 
 
@@ -139,35 +137,41 @@ def _differing_hashes(one: str, other: str) -> F.Column:
     return F.bit_count(differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(F.lit(_LOW_BITS)))
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, homes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their full shingle sets.
+def _texts(documents: DataFrame, homes: DataFrame) -> DataFrame:
+    """(line_id, line, size) of each line of ``homes``, with the number of its different shingles.
 
     ``homes`` names a document that holds each line, so only those are split again.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    wanted = stored(homes.join(small_side(stored(wanted, "compared-lines")), "line_id", "left_semi"), "compared-homes")
-    holders = stored(wanted.select(F.col("in_doc").alias("doc_id")).distinct(), "compared-docs")
-    lines = _lines(documents.join(small_side(holders), "doc_id", "left_semi")).join(small_side(wanted), "line_id", "left_semi")
-    texts = lines.groupBy("line_id").agg(F.first(F.encode("line", "UTF-16BE")).alias("utf16"))
-    texts = stored(texts.withColumn("size", F.size(F.array_distinct(_shingles("utf16")))), "compared-texts")
-    one, other = (texts.select(F.col("line_id").alias(x), F.struct("size", "utf16").alias(f"text_{x}")) for x in "ab")
+    homes = stored(homes, "candidate-lines")
+    holders = stored(homes.select(F.col("in_doc").alias("doc_id")).distinct(), "candidate-docs")
+    lines = _lines(documents.join(small_side(holders), "doc_id", "left_semi"))
+    lines = lines.join(small_side(homes.select("line_id", F.col("in_doc").alias("doc_id"))), ["line_id", "doc_id"], "left_semi")
+    texts = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    return stored(texts.withColumn("size", F.size(F.array_distinct(_shingles("line")))), "candidate-texts")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough on their full shingle sets."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "compared-lines")
+    texts = texts.join(small_side(wanted), "line_id", "left_semi")
+    one, other = (texts.select(F.col("line_id").alias(x), F.struct("size", "line").alias(f"text_{x}")) for x in "ab")
     sizes = [F.col("text_a.size"), F.col("text_b.size")]
     compared = (
         pairs.join(one, "a")
         .join(other, "b")
         # The smaller set can't share more than all it has.
         .where(F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes))
-        .select("a", "b", sum(sizes).alias("sizes"), F.size(F.array_intersect(_shingles("text_a.utf16"), _shingles("text_b.utf16"))).alias("shared"))
+        .select("a", "b", sum(sizes).alias("sizes"), F.size(F.array_intersect(_shingles("text_a.line"), _shingles("text_b.line"))).alias("shared"))
     )
     # Stored before the filter, which would otherwise build the sets once for each use of ``shared``.
     return stored(compared, "compared-pairs").where(F.col("shared") >= MIN_SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _shingles(utf16: str) -> F.Column:
+def _shingles(line: str) -> F.Column:
     """The shingle hashes of a line. As a lambda's variable, the line isn't copied for each shingle."""
 
     def hashes(text: F.Column) -> F.Column:
         last = F.greatest(F.lit(0), (F.octet_length(text) / 2).cast("int") - SHINGLE_CHARS)
         return F.transform(F.sequence(F.lit(0), last), lambda place: _shingle(text, place))
 
-    return F.transform(F.array(utf16), hashes)[0]
+    return F.transform(F.array(F.encode(line, "UTF-16BE")), hashes)[0]
