@@ -63,14 +63,15 @@ def similar_components(
         return pairs.select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
 
     for step in range(BLOCK_ROUNDS + 1):
-        placed = stored(_placed(members, joined), "placed")
+        # A small node is a single block, and so done after the first step.
+        unfinished = members.where(F.col("size") > BLOCK_ROWS) if step else members
+        placed = stored(_placed(unfinished, joined), "placed")
         if step < BLOCK_ROUNDS:
             block = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil(F.col("size") / BLOCK_ROWS))
             blocks = placed.withColumn("block", block)
             pairs = stored(crossing(blocks, blocks, ["node", "block"]), "block-pairs")
         else:
-            large = placed.where(F.col("size") > BLOCK_ROWS)
-            pairs = stored(crossing(large.where("component <> main"), large, ["node"]), "crossing-pairs")
+            pairs = stored(crossing(placed.where("component <> main"), placed, ["node"]), "crossing-pairs")
         if not pairs.isEmpty():
             links = links.union(stored(confirm(pairs), "crossing-links"))
             tried = tried.union(pairs)
