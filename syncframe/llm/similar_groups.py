@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncframe.llm.components import connected_components
 from syncframe.llm.storage import stored
 
-# Members of a node that meet each other in one block, and how often blocks are dealt anew.
+# Members of a node that meet each other in one block, and how often blocks are dealt at most.
 BLOCK_ROWS = 16
 BLOCK_ROUNDS = 3
 
@@ -34,10 +34,10 @@ def similar_components(
     node's most central one, the source of the copies if it is there. Then
     members of different components meet in random blocks of the node, dealt
     anew each round; this joins what is left of a large group after a few
-    links each. Last, members still outside the central one's component meet
-    all others. So a group of n similar rows costs a multiple of n comparisons,
-    and yet every pair of a node is compared, ruled out by its sketch, or
-    already joined.
+    links each. Last, as soon as that takes no more comparisons than new blocks,
+    members still outside the central one's component meet all others. So a
+    group of n similar rows costs a multiple of n comparisons, and yet every
+    pair of a node is compared, ruled out by its sketch, or already joined.
     """
     centres = stored(members.groupBy("node").agg(F.count("*").alias("size"), *_bit_counts(words)).where("size > 1").select("node", "size", _majority(words)), "centres")
     members = stored(members.join(centres, "node").withColumn("off_centre", differing_bits("bits", "centre")).drop("centre"), "members")
@@ -66,7 +66,8 @@ def similar_components(
         # A small node is a single block, and so done after the first step.
         unfinished = members.where(F.col("size") > BLOCK_ROWS) if step else members
         placed = stored(_placed(unfinished, joined), "placed")
-        if step < BLOCK_ROUNDS:
+        last = step == BLOCK_ROUNDS or (step > 0 and _nearly_joined(placed))
+        if not last:
             block = F.pmod(F.xxhash64("id", F.lit(step)), F.ceil(F.col("size") / BLOCK_ROWS))
             blocks = placed.withColumn("block", block)
             pairs = stored(crossing(blocks, blocks, ["node", "block"]), "block-pairs")
@@ -76,9 +77,17 @@ def similar_components(
             links = links.union(stored(confirm(pairs), "crossing-links"))
             tried = tried.union(pairs)
             joined = stored(connected_components(links), "joined")
+        if last:
+            break
     return joined
 
 
+def _nearly_joined(placed: DataFrame) -> bool:
+    """Whether comparing what is outside the central components takes no more than another step of blocks."""
+    outside = F.sum(F.when(F.col("component") != F.col("main"), F.col("size")).otherwise(0))
+    return placed.agg(F.coalesce(outside, F.lit(0)) <= BLOCK_ROWS * F.count("*")).first()[0]
+
+
 def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
     """``members`` with their own component and that of their node's central member."""
     of_head = joined.select(F.col("id").alias("head"), F.col("component").alias("main"))
