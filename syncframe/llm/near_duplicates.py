@@ -10,23 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncframe.llm.shingles import mixed, shingle_hashes, shingle_sets
-from syncframe.llm.similar_groups import similar_components
+from syncframe.llm.similar_groups import bit_counts, similar_components
 from syncframe.llm.storage import read_table, small_side, stored
 from syncframe.llm.text_bytes import text_slices
 
 MIN_PERCENT = 75
 
-# A document follows one minwise token per level, so a pair of similarity s shares a node of depth d
-# with probability s^d in each tree. Most nodes are small at depth 1: 16 trees then miss 1 pair in 4 billion.
+# Each tree starts from one minwise token, which a pair of similarity s shares with probability s. A large
+# node is branched by two more tokens. A pair of similarity 0.75 then follows 1.5 branches together on average, so
+# it stays together to any depth in two of three trees: 16 trees miss 1 pair in 40 million, or fewer if nodes are small.
 TREES = 16
+BRANCHES = 2
 DEPTH = 8
 SMALL_NODE = 40
-SKETCH_WORDS = TREES * DEPTH // 64
+PLACES = 128
+SKETCH_WORDS = PLACES // 64
+
+# Two branches repeat the pairs of a node whose members are more alike than this, so it is compared as it is.
+ALIKE = 1 / BRANCHES
 
 # Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average; 29 is three and a half deviations more.
 MAX_DIFFERING_BITS = 29
 
-_MASKS = np.random.default_rng(7).integers(0, 2**64, TREES * DEPTH, dtype=np.uint64)
+_MASKS = np.random.default_rng(7).integers(0, 2**64, PLACES, dtype=np.uint64)
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens array<int>, bits array<bigint>"
 
 
@@ -36,7 +42,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Two documents are linked when they share at least 75% of the union of
     their distinct five-word shingles, tested on the full sets. Exact copies of
     a set are one class, searched once. The others are branched by minwise
-    tokens, level by level, until a node is small or the last level is reached.
+    tokens, level by level, until a node is small, its members are much alike,
+    or the last level is reached.
 
     ``component_id`` is the smallest doc_id reachable and ``kept`` marks it.
     A null, empty or blank text has no shingles and is its own component. Rows
@@ -116,10 +123,9 @@ def _sketch_columns(texts: pa.Array) -> list[pa.Array]:
 
 
 def _leaves(distinct: DataFrame) -> DataFrame:
-    """(node, id, bits): branch every tree by one more token wherever a node has over ``SMALL_NODE`` documents."""
-    trees = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * DEPTH + 1, DEPTH)))
-    open_rows = distinct.select("id", "bits", trees.alias("tree", "path"))
-    open_rows = open_rows.withColumn("node", F.xxhash64("tree", F.col("path")[0]))
+    """(node, id, bits): branch every tree wherever a node has over ``SMALL_NODE`` documents that are little alike."""
+    open_rows = distinct.select("id", "bits", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
+    open_rows = open_rows.select("id", "bits", F.xxhash64("tree", "token").alias("node"))
     done = None
     for level in range(1, DEPTH + 1):
         sizes = stored(open_rows.groupBy("node").count().where("count > 1"), "node-sizes")
@@ -129,15 +135,28 @@ def _leaves(distinct: DataFrame) -> DataFrame:
         done = leaves if done is None else done.union(leaves)
         if level == DEPTH or sizes.where(F.col("count") > SMALL_NODE).isEmpty():
             return done
-        open_rows = stored(
-            sized.where(F.col("count") > SMALL_NODE).select(
-                "id", "bits", "tree", "path", F.xxhash64("node", F.col("path")[level]).alias("node")
-            ),
-            "open-nodes",
-        )
+        large = stored(sized.where(F.col("count") > SMALL_NODE).select("node", "id", "bits"), "large-nodes")
+        likeness = large.groupBy("node").agg(F.count("*").alias("size"), *bit_counts(SKETCH_WORDS)).select("node", _likeness().alias("likeness"))
+        large = large.join(small_side(stored(likeness, "node-likeness")), "node")
+        done = done.union(large.where(F.col("likeness") >= ALIKE).select("node", "id", "bits"))
+        branches = F.explode(F.array(*map(_branch, range(BRANCHES)))).alias("node")
+        unlike = large.where(F.col("likeness") < ALIKE).join(distinct, ["id", "bits"])
+        open_rows = stored(unlike.select("id", "bits", branches), "open-nodes")
     return done
 
 
+def _branch(number: int) -> F.Column:
+    """The node that a document goes on to; which of its tokens decides is drawn for each node and branch."""
+    place = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(PLACES)).cast("int")
+    return F.xxhash64("node", F.lit(number), F.get("tokens", place))
+
+
+def _likeness() -> F.Column:
+    """The average similarity of a node's pairs, from how evenly each bit of their sketches is set."""
+    counts = [F.col(f"set_{w}_{k}") for w in range(SKETCH_WORDS) for k in range(64)]
+    return sum((2 * count / F.col("size") - 1) ** 2 for count in counts) / PLACES
+
+
 def _differing_bits(one: str, other: str) -> F.Column:
     return sum(F.bit_count(F.get(one, F.lit(w)).bitwiseXOR(F.get(other, F.lit(w)))) for w in range(SKETCH_WORDS))
 

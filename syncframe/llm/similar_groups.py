@@ -39,7 +39,7 @@ def similar_components(
     group of n similar rows costs a multiple of n comparisons, and yet every
     pair of a node is compared, ruled out by its sketch, or already joined.
     """
-    centres = stored(members.groupBy("node").agg(F.count("*").alias("size"), *_bit_counts(words)).where("size > 1").select("node", "size", _majority(words)), "centres")
+    centres = stored(members.groupBy("node").agg(F.count("*").alias("size"), *bit_counts(words)).where("size > 1").select("node", "size", _majority(words)), "centres")
     members = stored(members.join(centres, "node").withColumn("off_centre", differing_bits("bits", "centre")).drop("centre"), "members")
     nearest = F.min(F.struct("off_centre", "id", "bits")).alias("head")
     heads = stored(members.groupBy("node").agg(nearest), "heads")
@@ -96,7 +96,7 @@ def _placed(members: DataFrame, joined: DataFrame) -> DataFrame:
     return found.select("node", "size", "id", "bits", own, main)
 
 
-def _bit_counts(words: int) -> list[F.Column]:
+def bit_counts(words: int) -> list[F.Column]:
     """How many sketches of a node have each bit set."""
     return [
         F.sum(F.shiftrightunsigned(F.get("bits", F.lit(w)), k).bitwiseAND(F.lit(1))).alias(f"set_{w}_{k}")
