@@ -19,11 +19,14 @@ MIN_SIMILARITY = 0.8
 BANDS = 8
 BAND_ROWS = 3
 
-# Two bits of each of the 24 hashes. At similarity 0.8, 3.6 of them differ on average; 9 is three deviations more.
-MAX_DIFFERING_HASHES = 9
+# Two bits of each of the 24 hashes. At similarity 0.8, 3.6 of them differ on average, and over 12 in 1 of 100,000 cases.
+MAX_DIFFERING_HASHES = 12
 _LOW_BITS = 0x5555555555555555
 
-_MASKS = [int(x) for x in np.random.default_rng(11).integers(-(2**63), 2**63 - 1, BANDS * BAND_ROWS)]
+# Odd factors below 2^31: their products with 32 bits of a hash don't overflow, and the low 40 bits keep hashes apart.
+_FACTORS = [int(x) * 2 + 1 for x in np.random.default_rng(11).integers(2**28, 2**30, BANDS * BAND_ROWS)]
+_HASH_BITS = 2**32 - 1
+_ORDER_BITS = 2**40 - 1
 
 
 def deduplicate_lines(documents: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def _last_place() -> F.Column:
 def _signatures(lines: DataFrame) -> DataFrame:
     """(line_id, in_doc, bands, bits) of each different line: minimum hashes under 24 orders.
 
-    An order is the XOR of the shingle's hash with a mask. A row holds ``STRIDE``
+    An order is the shingle's hash times a factor, without the high bits. A row holds ``STRIDE``
     neighbouring shingles, so that few rows are aggregated; the last shingle
     fills up the last row, which changes no minimum.
     """
@@ -118,17 +121,17 @@ def _signatures(lines: DataFrame) -> DataFrame:
     starts = starts.select("*", F.explode(F.sequence(F.lit(0), "last", F.lit(STRIDE))).alias("start"))
     hashes = [f"hash_{k}" for k in range(STRIDE)]
     hashed = starts.select(
-        "line_id", "doc_id", *(_shingle(F.col("utf16"), F.least(F.col("start") + k, "last")).alias(name) for k, name in enumerate(hashes))
+        "line_id", "doc_id", *(_shingle(F.col("utf16"), F.least(F.col("start") + k, "last")).bitwiseAND(F.lit(_HASH_BITS)).alias(name) for k, name in enumerate(hashes))
     )
     lowest = hashed.groupBy("line_id").agg(
         F.min("doc_id").alias("in_doc"),
         *(
-            F.min(F.least(*(F.col(name).bitwiseXOR(F.lit(mask)) for name in hashes))).alias(f"low_{i}")
-            for i, mask in enumerate(_MASKS)
+            F.min(F.least(*((F.col(name) * F.lit(factor)).bitwiseAND(F.lit(_ORDER_BITS)) for name in hashes))).alias(f"low_{i}")
+            for i, factor in enumerate(_FACTORS)
         ),
     )
     bands = [F.xxhash64(F.lit(b), *(f"low_{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS)]
-    bits = [F.shiftleft(F.col(f"low_{i}").bitwiseAND(F.lit(3)), 2 * i) for i in range(len(_MASKS))]
+    bits = [F.shiftleft(F.xxhash64(f"low_{i}").bitwiseAND(F.lit(3)), 2 * i) for i in range(len(_FACTORS))]
     return lowest.select("line_id", "in_doc", F.array(*bands).alias("bands"), F.array(reduce(F.Column.bitwiseOR, bits)).alias("bits"))
 
 

@@ -29,10 +29,11 @@ SKETCH_WORDS = PLACES // 64
 # Two branches repeat the pairs of a node whose members are more alike than this, so it is compared as it is.
 ALIKE = 1 / BRANCHES
 
-# Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average; 29 is three and a half deviations more.
-MAX_DIFFERING_BITS = 29
+# Two texts of similarity 0.75 differ in 16 of 128 one-bit sketches on average, and in over 40 in 1 of 100 million cases.
+MAX_DIFFERING_BITS = 40
 
-_MASKS = np.random.default_rng(7).integers(0, 2**64, PLACES, dtype=np.uint64)
+# An odd factor for each place puts the shingles in an order of its own.
+_FACTORS = np.random.default_rng(7).integers(0, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens array<int>, bits array<bigint>"
 
 
@@ -104,16 +105,16 @@ def _sketch_columns(texts: pa.Array) -> list[pa.Array]:
     for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
         own = np.unique(hashes[a:b])
         sizes[i] = len(own)
-        digests[0, i], digests[1, i] = own.sum(dtype=np.uint64), mixed(own ^ _MASKS[0]).sum(dtype=np.uint64)
+        digests[0, i], digests[1, i] = own.sum(dtype=np.uint64), mixed(own ^ _FACTORS[0]).sum(dtype=np.uint64)
     filled = np.flatnonzero(sizes)
-    lowest = np.zeros((len(texts), len(_MASKS)), np.uint64)
-    for k, mask in enumerate(_MASKS):
+    lowest = np.zeros((len(texts), PLACES), np.uint64)
+    for k, factor in enumerate(_FACTORS):
         if len(filled):
-            lowest[filled, k] = np.minimum.reduceat(hashes ^ mask, starts[:-1][filled]) ^ mask
+            lowest[filled, k] = np.minimum.reduceat(hashes * factor, starts[:-1][filled])
     lowest = mixed(lowest)
     bits = np.packbits((lowest & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
     tokens = (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    places = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(_MASKS))
+    places = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PLACES)
     return [
         pa.array(sizes),
         *(pa.array(d.view(np.int64)) for d in digests),
