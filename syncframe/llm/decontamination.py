@@ -7,35 +7,39 @@ from pyspark.sql import functions as F
 
 from syncframe.llm.storage import read_table, small_side, stored
 
-# Word positions that a seed compares; the others may differ. Each mask keeps 7 of 10 words.
-MASKS = ("1101100111", "1110010111", "1011101101")
-SPAN = 10
-
-# A leak repeats three quarters of an item, or of 20 of its words if it is longer, in place.
+# A leak repeats three quarters of an item in place, or 15 words if it has more than 20. Shorter items than
+# WHOLE_BELOW are repeated word for word, and those under three words can't be told from chance.
 MIN_SHARE = 0.75
 LONG_ENOUGH = 20
+WHOLE_BELOW = 10
+
+# A seed is three words, the last at most REACH after the first; those between may differ. 15 equal words have
+# seven separate pairs of gaps, so in 63 words the shortest pair spans at most 8: every such leak holds a seed.
+REACH = 8
+SEEDS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that repeat a benchmark item: doc_id, item_id, first_word, equal_words, item_words.
 
-    Words are compared in lower case, without punctuation. Every ten-word
-    window of both tables is hashed under each mask, so that a window still
-    matches when words under the mask's gaps were replaced. A match fixes how
+    Words are compared in lower case, without punctuation. Spaced seeds of
+    three words are hashed in both tables, enough of them that one matches
+    wherever the other words of an item were replaced. A match fixes how
     the item lies on the document; all of the item's words are then compared
     in place. Of several places of an item in a document, the one with the
     most equal words is returned (the first of equals).
 
-    A null or short text has no windows and gives no rows, and so does an item
-    of fewer than ten words, which is too short to tell from chance. Repeated
+    A null text gives no rows, and so does an item of one or two words. Repeated
     rows give one result. Other columns are ignored.
     """
-    items = _hashed_words(benchmark, "item_id", "item_words").where(F.size("item_words") >= SPAN)
-    seeds = stored(_seeds(items, "item_id", "item_words").distinct(), "benchmark-seeds")
+    items = _hashed_words(benchmark, "item_id", "item_words")
+    seeds = stored(_seeds(_windows(items, "item_id", "item_words"), "item_id").distinct(), "benchmark-seeds")
+    vocabulary = stored(items.select(F.explode("item_words").alias("word_0")).distinct(), "benchmark-vocabulary")
     seeds = seeds.withColumnRenamed("place", "item_place")
     words = _hashed_words(documents, "doc_id", "doc_words")
+    windows = _windows(words, "doc_id", "doc_words").join(small_side(vocabulary), "word_0", "left_semi")
     hits = (
-        _seeds(words, "doc_id", "doc_words")
+        _seeds(windows, "doc_id")
         .join(small_side(seeds), "seed")
         .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("first_word"))
         .distinct()
@@ -50,7 +54,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(small_side(stored(items, "benchmark-words")), "item_id")
         .select("doc_id", "item_id", "first_word", F.size(in_place).alias("equal_words"), F.size("item_words").alias("n_words"))
     )
-    leaks = compared.where(F.col("equal_words") >= MIN_SHARE * F.least("n_words", F.lit(LONG_ENOUGH)))
+    share = F.when(F.col("n_words") < WHOLE_BELOW, 1.0).otherwise(MIN_SHARE)
+    leaks = compared.where(F.col("equal_words") >= share * F.least("n_words", F.lit(LONG_ENOUGH)))
     best = F.max(F.struct("equal_words", (-F.col("first_word")).alias("place"), "n_words")).alias("best")
     return (
         leaks.groupBy("doc_id", "item_id")
@@ -83,13 +88,15 @@ def _hashed_words(texts: DataFrame, key: str, name: str) -> DataFrame:
     return texts.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, F.transform(words, lambda w: F.xxhash64(w)).alias(name))
 
 
-def _seeds(hashed: DataFrame, key: str, words: str) -> DataFrame:
-    """(key, place, seed) of every window under every mask."""
-    places = hashed.where(F.size(words) >= SPAN).select(
-        key, words, F.explode(F.sequence(F.lit(0), F.size(words) - SPAN)).alias("place")
-    )
+def _windows(hashed: DataFrame, key: str, words: str) -> DataFrame:
+    """(key, place, word_0 to word_8) from every word on that two others follow; null after the end."""
+    places = hashed.where(F.size(words) > 2).select(key, words, F.explode(F.sequence(F.lit(0), F.size(words) - 3)).alias("place"))
+    return places.select(key, "place", *(F.get(words, F.col("place") + k).alias(f"word_{k}") for k in range(REACH + 1)))
+
+
+def _seeds(windows: DataFrame, key: str) -> DataFrame:
+    """(key, place, seed) of every window; a seed that would pass the end is null."""
     seeds = [
-        F.xxhash64(F.lit(m), *(F.get(words, F.col("place") + k) for k, kept in enumerate(mask) if kept == "1"))
-        for m, mask in enumerate(MASKS)
+        F.when(F.col(f"word_{b}").isNotNull(), F.xxhash64(F.lit(REACH * a + b), "word_0", f"word_{a}", f"word_{b}")) for a, b in SEEDS
     ]
-    return places.select(key, "place", F.explode(F.array(*seeds)).alias("seed"))
+    return windows.select(key, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
