@@ -1,4 +1,6 @@
-"""Licence texts and notices that the licence scan knows, as published, without copyright lines."""
+"""Licence texts and notices that the licence scan knows, as published, without copyright lines and short titles."""
+
+from pathlib import Path
 
 _WARRANTY_MIT = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
@@ -25,8 +27,18 @@ following conditions are met:
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The long licences, and those with advice after their terms also without it."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("full_licenses").glob("*.txt"))]
+    return texts + [(name, text.partition(_TERMS_END)[0] + _TERMS_END) for name, text in texts if _TERMS_END in text]
+
+
 # (SPDX identifier, text)
 LICENSES = (
+    *_full_texts(),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

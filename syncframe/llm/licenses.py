@@ -23,7 +23,10 @@ EQUIVALENT_SPELLINGS = (
     ("©", "(c)"),
 )
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(]*(?:copyright (?:\(c\)|[0-9]|notice:)|\(c\) ?(?:copyright|[0-9])|all rights reserved)[^\n]*$"
+# Copyright lines, and titles that short licences have in some files only.
+_COPYRIGHT = r"(?:copyright (?:\(c\)|[0-9\[{]|notice:)|\(c\) ?(?:copyright|[0-9])|all rights reserved)[^\n]*"
+_TITLE = r"(?:the )?(?:mit|isc|(?:clause |new |modified |simplified )?bsd[^\n]{0,40}?) license(?: \([^)\n]*\))?[^\p{L}\n]*"
+DROPPED_LINE = rf"(?m)^[^\p{{L}}\n(]*(?:{_COPYRIGHT}|{_TITLE})$"
 
 
 def find_licenses(documents: DataFrame, known: Sequence[tuple[str, str]] = LICENSES) -> DataFrame:
@@ -31,8 +34,8 @@ def find_licenses(documents: DataFrame, known: Sequence[tuple[str, str]] = LICEN
 
     A document's whole text, and each of its lines on its own, is brought to a
     canonical form and its digest joined with those of the ``known`` texts. The
-    form ignores case, punctuation, white space, copyright lines and
-    equivalent spellings. ``line_no`` counts from 0 and is null when the whole
+    form ignores case, punctuation, white space, copyright lines, titles of
+    short licences and equivalent spellings. ``line_no`` counts from 0 and is null when the whole
     text, of several lines, is the licence. Documents without the longest word
     of any known text can't match and are passed over.
 
@@ -80,6 +83,6 @@ def _common_spelling(text: F.Column) -> F.Column:
 
 
 def _digest(text: F.Column) -> F.Column:
-    canonical = F.regexp_replace(_common_spelling(text), COPYRIGHT_LINE, "")
+    canonical = F.regexp_replace(_common_spelling(text), DROPPED_LINE, "")
     canonical = F.trim(F.regexp_replace(canonical, r"[\s\p{Punct}]+", " "))
     return F.sha2(F.when(canonical != "", canonical), 256)
