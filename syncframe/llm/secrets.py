@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncframe.llm.labelled import HASH_RANGE
+from syncframe.llm.labelled import sampled
 from syncframe.llm.linear_chain import LinearChain
 from syncframe.llm.spans import Span, digest, outside, written
 from syncframe.llm.storage import read_table
@@ -168,8 +168,7 @@ def train(lines: list[str]) -> LinearChain:
 
 def _sample_lines(documents: DataFrame) -> list[str]:
     texts = documents.where("text is not null").select("doc_id", "text")
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < int(share * HASH_RANGE))
+    chosen = texts.where(sampled(TRAINING_DOCUMENTS / max(1, texts.count())))
     lines = chosen.select(F.explode(F.split("text", "\n")).alias("line")).where("trim(line) <> ''").select(F.substring("line", 1, 400).alias("line"))
     return sorted(r["line"] for r in lines.orderBy(F.xxhash64("line")).limit(TRAINING_LINES).collect())
 
