@@ -43,8 +43,3 @@ def unquote(field: Column) -> Column:
     )
     body = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(is_quoted, body).when(field != "", field)
-
-
-def quote_count(text: Column) -> Column:
-    """Number of quote characters in the text."""
-    return F.length(text) - F.length(F.regexp_replace(text, QUOTE, ""))

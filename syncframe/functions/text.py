@@ -74,11 +74,12 @@ def canonical_digits(col: Column) -> Column:
     return F.when(is_digit_string(col), plain).otherwise(col)
 
 
+# A number that a cast reads as it is: most years are.
+_PLAIN_NUMBER = r"^\s*[+-]?[0-9]{1,18}\s*$"
+
 # Sign, digits before and after the point, and exponent.
 _DECIMAL_NUMBER = r"^\s*([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
-
-# Leading zeros included; a 64-bit number has 19 digits.
-MAX_WHOLE_DIGITS = 1_000
+_LONGEST_BIGINT = 19
 
 
 def parse_whole_number(col: Column) -> Column:
@@ -86,16 +87,30 @@ def parse_whole_number(col: Column) -> Column:
 
     ``'2024'``, ``'2024.0'`` and ``'2.024e3'`` give 2024. Fractions, comma
     decimals, letters, infinities and values outside the signed 64-bit range
-    give null.
+    give null. Any number of digits is read exactly.
     """
-    parts = [F.regexp_extract(col, _DECIMAL_NUMBER, i) for i in range(1, 5)]
-    sign, whole, fraction, exponent = parts
-    digits = F.concat(whole, fraction)
-    point = F.char_length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
-    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, "0")).otherwise("0")
-    after = F.when(point > 0, F.substring(digits, point + 1, F.char_length(digits))).otherwise(digits)
-    value = F.when(digits.rlike("^0+$"), F.lit("0")).when((point <= MAX_WHOLE_DIGITS) & after.rlike("^0*$"), F.concat(sign, before))
-    return F.when(digits != "", value.try_cast("bigint"))
+    parts = F.struct(*(F.regexp_extract(col, _DECIMAL_NUMBER, i).alias(name) for i, name in enumerate(("sign", "whole", "fraction", "exponent"), 1)))
+
+    def exact(number: Column) -> Column:
+        digits = F.concat(number["whole"], number["fraction"])
+        return F.struct(
+            number["sign"].alias("sign"),
+            digits.alias("digits"),
+            F.ltrim(digits, F.lit("0")).alias("significant"),
+            # Digits of the value before its point, counted from the first of ``digits``.
+            (F.char_length(number["whole"]) + F.when(number["exponent"] == "", 0).otherwise(number["exponent"].try_cast("int")).cast("bigint")).alias("point"),
+        )
+
+    def value(number: Column) -> Column:
+        significant = number["significant"]
+        before = (number["point"] - F.char_length(number["digits"]) + F.char_length(significant)).cast("int")
+        is_whole = (before > 0) & (before <= _LONGEST_BIGINT) & (F.rtrim(F.substring(significant, before + 1, F.char_length(significant)), F.lit("0")) == "")
+        whole = F.concat(number["sign"], F.rpad(F.substring(significant, F.lit(1), before), before, "0"))
+        return F.when(number["digits"] == "", None).when(significant == "", F.lit(0).cast("bigint")).when(is_whole, whole.try_cast("bigint"))
+
+    # As elements of an array, the parts are found once and then named.
+    rare = F.get(F.transform(F.transform(F.array(parts), exact), value), F.lit(0))
+    return F.when(col.rlike(_PLAIN_NUMBER), col.try_cast("bigint")).otherwise(rare)
 
 
 def parse_date_dayfirst(col: Column) -> Column:
@@ -116,3 +131,8 @@ def parse_date_dayfirst(col: Column) -> Column:
 
     text = F.when(col.rlike(DAY_FIRST_SHAPE), iso(2, 1, 0)).when(col.rlike(YEAR_FIRST_SHAPE), iso(0, 1, 2))
     return F.try_to_date(text, "yyyy-MM-dd")
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

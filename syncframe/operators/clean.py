@@ -51,13 +51,13 @@ def readings(raw: DataFrame) -> DataFrame:
         clean_text(F.col("ano_cotc")).alias("_year_t"),
         clean_text(F.col("dt_inic_vig")).alias("_start_t"),
     )
-    year = parse_whole_number(F.col("_year_t"))
-    return texts.select(
-        *[c for c in texts.columns if c not in ("_year_t", "_start_t")],
-        year.alias("ano_contrato"),
+    typed = texts.select(
+        *[c for c in texts.columns if c != "_start_t"],
+        parse_whole_number(F.col("_year_t")).alias("ano_contrato"),
         parse_date_dayfirst(F.col("_start_t")).alias("inicio_vigencia"),
-        (year.isNull() & F.col("_year_t").try_cast("decimal(38,18)").isNotNull()).alias("fractional_year"),
     )
+    fractional = F.col("ano_contrato").isNull() & F.col("_year_t").try_cast("decimal(38,18)").isNotNull()
+    return typed.withColumn("fractional_year", fractional).drop("_year_t")
 
 
 def all_digits(col: Column) -> Column:

@@ -26,7 +26,8 @@ class ReportSpec:
     as plain integers (``'007'`` to ``'7'``): ``"auto"`` when every non-null
     value of the delivery is a digit string (what a type-inferring CSV
     reader does), ``"always"`` for every digit-string value, ``"never"`` to
-    keep them as sent. With ``strict_years`` a report holding a fractional
+    keep them as sent. ``extra`` names optional columns that a job needs
+    besides; if a header repeats one, the first counts. With ``strict_years`` a report holding a fractional
     year such as ``2024.5`` is refused instead of having that record dropped.
     """
 
@@ -37,6 +38,7 @@ class ReportSpec:
     sep: str = ";"
     digit_codes: str = "auto"
     strict_years: bool = False
+    extra: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.digit_codes not in ("auto", "always", "never"):
@@ -79,7 +81,7 @@ def header_layouts(headers: DataFrame, spec: ReportSpec = CONTRACTS_REPORT) -> D
         "delivery_id",
         "header_columns",
         F.size(cols).alias("n_header"),
-        *[F.array_position(cols, F.lit(n)).alias(f"pos_{n}") for n in spec.wanted],
+        *[F.array_position(cols, F.lit(n)).alias(f"pos_{n}") for n in (*spec.wanted, *spec.extra)],
         F.filter(required, lambda n: ~F.array_contains(cols, n)).alias("missing_columns"),
         F.filter(wanted, lambda n: F.size(F.filter(cols, lambda c: c == n)) > 1).alias(
             "duplicate_columns"
@@ -96,7 +98,7 @@ def extract_fields(records: DataFrame, layouts: DataFrame, spec: ReportSpec = CO
     """
     fields = split_fields(F.col("text"), spec.sep)
     with_fields = records.select("delivery_id", "line_no", "text", fields.alias("_fields"))
-    layout_cols = ["delivery_id", "n_header", *[f"pos_{n}" for n in spec.wanted]]
+    layout_cols = ["delivery_id", "n_header", *[f"pos_{n}" for n in (*spec.wanted, *spec.extra)]]
     joined = with_fields.join(layouts.select(*layout_cols), "delivery_id")
 
     def pick(name: str) -> Column:
@@ -110,4 +112,5 @@ def extract_fields(records: DataFrame, layouts: DataFrame, spec: ReportSpec = CO
         F.size("_fields").alias("n_fields"),
         "n_header",
         *[pick(n).alias(out) for n, out in zip(spec.wanted, RAW_COLUMNS)],
+        *[pick(n).alias(n) for n in spec.extra],
     )

@@ -1,94 +1,99 @@
-"""Turn delivered report lines into CSV records and header layouts.
-
-A report file arrives as rows of ``(delivery_id, line_no, line)``. A record
-is usually one physical line, but a quoted field may hold a line break, so a
-record can span several lines. A line opens such a record when the quotes
-before it in its file are balanced and its own quote count is odd; the
-record then runs to the next line with an odd quote count. A row that
-already holds a whole record with its inner line breaks has balanced
-quotes and stays one record.
-
-Multi-line records are rare, so the common path costs one narrow scan: the
-odd-quote lines are found first, and only when there are some are their
-spans ranked and the member lines regrouped.
+"""CSV records of report files, and the physical lines that a quoted field joins.
+
+A quoted field may hold line breaks, so a record of a file can span several
+lines. Only a quote that opens a field starts such a span; a quote inside
+unquoted text is an ordinary character. Whether a line begins inside a quoted field depends on all
+lines before it, so each line is first read both ways, from outside and from inside.
+That gives every line one of four effects on the state, and effects of many
+lines combine: a file is followed in blocks side by side instead of from its start.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.csv import quote_count
-from ..session import BROADCAST_ROW_LIMIT
-from .sequence import ordered_rank
+from ..functions.csv import QUOTE
+from ..session import bounded_broadcast
+from .sequence import neighbor
 
 # Line number of the header in every report file.
 HEADER_LINE = 1
 
+# Lines of a file whose effects are combined in one task.
+BLOCK_LINES = 1 << 16
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Records of every delivery: ``delivery_id``, ``line_no``, ``text``.
 
-    ``line_no`` is the record's first physical line; ``text`` joins its lines
-    with line feeds. The header (line 1) and empty lines are kept here; callers
-    pick data records with :func:`data_records`. A quote left open at the end
-    of a file does not swallow the following lines: that line stays a record
-    of its own.
-    """
-    base = lines.select("delivery_id", "line_no", F.col("line").alias("text"))
-    odd = (
-        lines.where(quote_count(F.col("line")) % 2 == 1)
-        .select("delivery_id", "line_no")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    if odd.isEmpty():
-        odd.unpersist()
-        return base
+def _opens_inside(sep: str) -> tuple[str, str]:
+    """Patterns of lines that end inside a quoted field, when read from outside and from inside one."""
+    body = '[^"]*+(?:""[^"]*+)*+'
+    field = f'(?:"{body}"[^{sep}]*+|[^"{sep}][^{sep}]*+|)'
+    return f'^(?:{field}{sep})*+"{body}\\z', f'^{body}(?:"[^{sep}]*+{sep}(?:{field}{sep})*+"{body})?+\\z'
 
-    ranked = ordered_rank(odd, ["delivery_id"], "line_no", name="q")
-    opens = ranked.where(F.col("q") % 2 == 1).select(
-        "delivery_id", F.col("q"), F.col("line_no").alias("first_line")
-    )
-    closes = ranked.where(F.col("q") % 2 == 0).select(
-        "delivery_id", (F.col("q") - 1).alias("q"), F.col("line_no").alias("last_line")
-    )
-    members = (
-        opens.join(closes, ["delivery_id", "q"])
-        .select(
-            "delivery_id",
-            "first_line",
-            F.explode(F.sequence("first_line", "last_line")).alias("line_no"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    member_rows = members.count()
-    odd.unpersist()
-    if member_rows == 0:
-        members.unpersist()
-        return base
-    side = F.broadcast(members) if member_rows <= BROADCAST_ROW_LIMIT else members
 
+def join_quoted_lines(lines: DataFrame, file: str = "delivery_id", sep: str = ";") -> DataFrame:
+    """Records of each ``file`` from its physical lines: (``file``, line_no, line).
+
+    ``line_no`` is the record's first line; ``line`` joins its lines with line feeds. A
+    quote that is never closed doesn't swallow the rest of its file: its line stays
+    a record of its own. Files in which no quoted field spans lines pass through
+    without a shuffle.
+    """
+    lines = lines.select(file, "line_no", "line")
+    from_outside, from_inside = (F.col("line").rlike(pattern) for pattern in _opens_inside(sep))
+    quoted = lines.where(F.col("line").contains(QUOTE))
+    opening = bounded_broadcast(quoted.where(from_outside).select(file).distinct())
+    if opening.isEmpty():
+        return lines
+    effects = quoted.join(opening, file, "left_semi").select(file, "line_no", from_outside.alias("from_outside"), from_inside.alias("from_inside"))
+    spans = _spans(_states(effects.where("from_outside or not from_inside"), file), file)
+    members = bounded_broadcast(spans.select(file, "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no")))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     joined = (
-        lines.join(side, ["delivery_id", "line_no"])
-        .groupBy("delivery_id", F.col("first_line").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-        .select(
-            "delivery_id",
-            "line_no",
-            F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text"),
-        )
+        lines.join(members, [file, "line_no"])
+        .groupBy(file, F.col("first_line").alias("line_no"))
+        .agg(F.array_join(F.transform(parts, lambda part: part["line"]), "\n").alias("line"))
     )
-    single = base.join(side.select("delivery_id", "line_no"), ["delivery_id", "line_no"], "left_anti")
-    return single.unionByName(joined)
+    return lines.join(members, [file, "line_no"], "left_anti").unionByName(joined)
+
+
+def _flip(state: Column, times: Column) -> Column:
+    """``state`` (0 or 1), changed over ``times`` times."""
+    return (state + times) % 2
+
+
+def _states(effects: DataFrame, file: str) -> DataFrame:
+    """(``file``, line_no, block, inside): whether each line ends inside a quoted field (1) or not (0).
+
+    An effect either sets the state, whatever it was, or changes it over. So the
+    state is what the last setting effect left, changed over as often as came since.
+    """
+    sets = F.col("from_outside") == F.col("from_inside")
+    inside_block = Window.partitionBy(file, "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy(file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    rows = effects.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    rows = rows.withColumn("changes", F.sum((~sets).cast("int")).over(inside_block))
+    # What a setting effect leaves, as if taken back to the start of the block.
+    rows = rows.withColumn("base", F.last(F.when(sets, _flip(F.col("from_outside").cast("int"), F.col("changes"))), ignorenulls=True).over(inside_block))
+    blocks = rows.groupBy(file, "block").agg(F.max("changes").alias("block_changes"), F.max_by("base", "line_no").alias("block_base"))
+    blocks = blocks.withColumn("changes_before", F.coalesce(F.sum("block_changes").over(earlier_blocks), F.lit(0)))
+    carried = F.last(_flip(F.col("block_base"), F.col("changes_before")), ignorenulls=True).over(earlier_blocks)
+    blocks = blocks.select(file, "block", "changes_before", F.coalesce(carried, F.lit(0)).alias("base_before"))
+    base = F.coalesce(_flip(F.col("base"), F.col("changes_before")), F.col("base_before"))
+    return rows.join(blocks, [file, "block"]).select(file, "line_no", "block", _flip(base, F.col("changes_before") + F.col("changes")).alias("inside"))
+
+
+def _spans(states: DataFrame, file: str) -> DataFrame:
+    """(``file``, first_line, last_line) of records over several lines."""
+    before = neighbor(states, [file], ["line_no"], "block", ["inside"], "before")
+    turns = before.where(F.col("inside") != F.coalesce("before.inside", F.lit(0))).drop("before")
+    closed = neighbor(turns, [file], ["line_no"], "block", ["line_no"], "close", direction="next")
+    return closed.where("inside = 1 and close is not null").select(file, F.col("line_no").alias("first_line"), F.col("close.line_no").alias("last_line"))
 
 
 def header_records(records: DataFrame) -> DataFrame:
     """The header record of each delivery (one row per delivery)."""
-    return (
-        records.where(F.col("line_no") == HEADER_LINE)
-        .dropDuplicates(["delivery_id"])
-    )
+    return records.where(F.col("line_no") == HEADER_LINE).dropDuplicates(["delivery_id"])
 
 
 def data_records(records: DataFrame) -> DataFrame:

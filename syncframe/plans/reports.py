@@ -2,7 +2,7 @@
 
 ``ReportSet`` builds, lazily and once per set of inputs:
 
-* ``records``  - CSV records of every delivery (quoted line breaks joined);
+* ``records``  - CSV records of every delivery, one row each;
 * ``layouts``  - each delivery's parsed header (small, size-checked broadcast);
 * ``parsed``   - wanted raw fields of every data record with their trimmed
   and typed readings, parsed once and written to the work folder (without
@@ -24,10 +24,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.csv import quote_count
+from ..functions.text import clean_text
 from ..operators.clean import all_digits, coerce, readings
 from ..operators.ingest import CONTRACTS_REPORT, RAW_COLUMNS, ReportSpec, extract_fields, header_layouts
-from ..operators.records import assemble_records, data_records, header_records
+from ..operators.records import data_records, header_records
 from ..session import bounded_broadcast, new_run_dir
 from ..sources.tables import SyncInputs
 
@@ -45,68 +45,40 @@ class ReportSet:
         self.spec = spec
 
     @classmethod
-    def from_inputs(cls, inputs: SyncInputs) -> "ReportSet":
-        return cls(inputs.lines, inputs.deliveries)
+    def from_inputs(cls, inputs: SyncInputs, spec: ReportSpec = CONTRACTS_REPORT) -> "ReportSet":
+        return cls(inputs.lines, inputs.deliveries, spec)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ReportSet":
         return cls.from_inputs(SyncInputs.from_folder(spark, folder))
 
-    @cached_property
+    @property
     def records(self) -> DataFrame:
-        """Fully assembled records (quoted line breaks joined), with their text."""
-        return assemble_records(self.lines)
-
-    def _line_records(self) -> DataFrame:
-        """Every physical line taken as one record."""
+        """Whole CSV records with their text; a quoted field may hold line breaks."""
         return self.lines.select("delivery_id", "line_no", F.col("line").alias("text"))
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return bounded_broadcast(header_layouts(header_records(self._line_records()), self.spec))
+        return bounded_broadcast(header_layouts(header_records(self.records), self.spec))
 
     @cached_property
     def raw_all(self) -> DataFrame:
         """Wanted raw fields of every data record of every delivery with a header."""
         return extract_fields(data_records(self.records), self.layouts, self.spec)
 
-    def _parse(self, records: DataFrame) -> DataFrame:
-        raw = extract_fields(data_records(records), self.layouts, self.spec)
-        flagged = raw.select(
-            *[c for c in raw.columns if c != "text"],
-            (quote_count(F.col("text")) % 2 == 1).alias("_odd_quotes"),
-        )
-        return readings(flagged)
-
     @cached_property
     def parsed(self) -> DataFrame:
         """Raw fields plus their trimmed and typed readings, parsed once and written.
 
-        Lines are first parsed as one record each, in the single pass that
-        reads them, while flagging lines with an odd number of quotes. Only
-        deliveries holding such a line can have records that span lines;
-        those deliveries alone are re-read, assembled and parsed again. The
-        result is written as a table in the shared work folder and read back:
+        The result is written as a table in the shared work folder and read back:
         later stages start from it (a short lineage that survives executor
         loss) instead of parsing again. Every report set parses its present
         input; nothing is kept for later runs. The record text is left out; the
         per-delivery digit rule is applied later, in :attr:`coerced`.
         """
-        spark = self.lines.sparkSession
-        folder = new_run_dir(spark, "parsed")
-        self._parse(self._line_records()).write.parquet(f"{folder}/lines")
-        single = spark.read.parquet(f"{folder}/lines")
-        if single.where("_odd_quotes").isEmpty():
-            result = f"{folder}/lines"
-        else:
-            spanning = bounded_broadcast(single.where("_odd_quotes").select("delivery_id").distinct())
-            lines = self.lines.join(spanning, "delivery_id", "left_semi")
-            fixed = self._parse(assemble_records(lines))
-            kept = single.join(spanning, "delivery_id", "left_anti")
-            kept.unionByName(fixed).write.parquet(f"{folder}/records")
-            spanning.unpersist()
-            result = f"{folder}/records"
-        return spark.read.parquet(result).drop("_odd_quotes")
+        path = new_run_dir(self.lines.sparkSession, "parsed")
+        readings(self.raw_all.drop("text")).write.parquet(path)
+        return self.lines.sparkSession.read.parquet(path)
 
     @cached_property
     def deliveries_info(self) -> DataFrame:
@@ -216,7 +188,7 @@ class ReportSet:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean records with the delivery's series and ordering columns."""
+        """Clean records with the delivery's series and ordering columns, and the text of extra ones."""
         return self.coerced.where(F.col("reason").isNull()).select(
             "delivery_id",
             "line_no",
@@ -227,6 +199,7 @@ class ReportSet:
             "report_series",
             "report_date",
             "delivered_at",
+            *[clean_text(F.col(name)).alias(name) for name in self.spec.extra],
         )
 
     def rejects(self) -> DataFrame:

@@ -71,25 +71,7 @@ def _f(template: str, x: str) -> str:
 
 STAGES_SQL = f"""
 WITH
-odd_lines AS (
-  SELECT delivery_id, line_no,
-         row_number() OVER (PARTITION BY delivery_id ORDER BY line_no) AS q
-  FROM report_lines
-  WHERE (length(line) - length(replace(line, '"', ''))) % 2 = 1
-),
-spans AS (
-  SELECT o.delivery_id, o.line_no AS first_line, c.line_no AS last_line
-  FROM odd_lines o JOIN odd_lines c ON o.delivery_id = c.delivery_id AND c.q = o.q + 1
-  WHERE o.q % 2 = 1
-),
-records AS (
-  SELECT l.delivery_id, coalesce(s.first_line, l.line_no) AS line_no,
-         string_agg(l.line, chr(10) ORDER BY l.line_no) AS text
-  FROM report_lines l
-  LEFT JOIN spans s
-    ON l.delivery_id = s.delivery_id AND l.line_no BETWEEN s.first_line AND s.last_line
-  GROUP BY 1, 2
-),
+records AS (SELECT delivery_id, line_no, line AS text FROM report_lines),
 layouts AS (
   SELECT delivery_id, names, len(names) AS n_header,
          coalesce(list_position(names, 'cod_cotc'), 0) AS p_code,
@@ -111,7 +93,7 @@ data AS (
   FROM records WHERE line_no > 1 AND text <> ''
 ),
 raw AS (
-  SELECT d.delivery_id, d.line_no, d.text, len(d.fields) AS n_fields, l.n_header,
+  SELECT d.delivery_id, d.line_no, d.text, d.fields, l.names, len(d.fields) AS n_fields, l.n_header,
          CASE WHEN l.p_code > 0 THEN {_f(_UNQUOTE, 'd.fields[l.p_code]')} END AS cod_cotc,
          CASE WHEN l.p_year > 0 THEN {_f(_UNQUOTE, 'd.fields[l.p_year]')} END AS ano_cotc,
          CASE WHEN l.p_start > 0 THEN {_f(_UNQUOTE, 'd.fields[l.p_start]')} END AS dt_inic_vig,
@@ -173,3 +155,15 @@ winners AS (
   WHERE rn = 1
 )
 """
+
+
+def other_field(name: str) -> str:
+    """SQL for the text of one more report column of ``typed``, by header name (the first, if repeated)."""
+    position = f"list_position(names, '{name}')"
+    raw = f"(CASE WHEN {position} > 0 THEN {_f(_UNQUOTE, f'fields[{position}]')} END)"
+    return _f(_TEXT, raw)
+
+
+def day_first_date(text: str) -> str:
+    """SQL for a day-first date read from a text expression."""
+    return _f(_DATE, text)

@@ -22,6 +22,7 @@ from ..operators.clean import KEY
 from ..operators.update import latest_per_key, update_matched
 from ..session import work_dir
 from ..sinks.publish import Publication, read_published
+from ..sources.report_files import read_delivery_folder
 from ..sources.tables import SyncInputs, deliveries_fingerprint
 from .reports import RECORD_ORDER, ReportSet
 from .stages_sql import STAGES_SQL
@@ -181,6 +182,18 @@ def contract_sync(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, root, "registry")
 
 
+def sync_archive(spark: SparkSession, registry: DataFrame, deliveries: DataFrame, archive: str, root: str) -> DataFrame:
+    """Apply the report files of an archive to ``registry``; return the registry published at ``root``.
+
+    Report text comes from the files only, ``<archive>/<delivery_id>/<file_name>``,
+    as they are now. If the file of a delivery is missing, the run fails
+    before anything is read or published.
+    """
+    lines = read_delivery_folder(spark, deliveries, archive)
+    run_sync(spark, SyncInputs(lines, deliveries, registry), root)
+    return read_published(spark, root, "registry")
+
+
 def sync_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Run the sync and return the change log published next to the registry."""
     inputs = SyncInputs.from_folder(spark, folder)

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import utc_day
 from ..operators.clean import KEY
 from ..operators.update import latest_per_key, update_matched
 from ..plans.history import key_states
@@ -37,11 +38,6 @@ REFUSED_SCHEMA = (
 )
 
 
-def utc_day(ts: F.Column) -> F.Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def run_landing_stream(
     spark: SparkSession,
     landing: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from syncframe.plans.replay import delivery_replay_resume
 
 def test_a_rewritten_table_changes_the_results(spark, sf001, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf001, folder)
+    os.mkdir(folder)
+    for name in os.listdir(sf001):
+        # The contents only, since the tables may be read-only.
+        shutil.copyfile(f"{sf001}/{name}", f"{folder}/{name}")
     jobs = (report_clean, contract_status_history, delivery_replay_resume)
     before = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
     lines = spark.read.parquet(f"{sf001}/report_lines.parquet")
@@ -27,6 +31,6 @@ def test_a_rewritten_table_changes_the_results(spark, sf001, tmp_path):
 
 
 def test_years_are_read_exactly(spark):
-    texts = ["2024", "2024.0", "2.024e3", "+7", "-0", "0e99", "1e-30", "2024.0000000000000000001", "9223372036854775808", ".", "", "2024.5", "20240e-1"]
+    texts = ["2024", "2024.0", "2.024e3", "+7", "-0", "0e99", "1e-30", "2024.0000000000000000001", "9223372036854775808", ".", "", "2024.5", "20240e-1", "0" * 3_000 + "7", "7" + "0" * 3_000 + "e-3000", "1e99999999999"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number(F.col("t"))).collect()
-    assert [r[0] for r in rows] == [2024, 2024, 2024, 7, 0, 0, None, None, None, None, None, None, 2024]
+    assert [r[0] for r in rows] == [2024, 2024, 2024, 7, 0, 0, None, None, None, None, None, None, 2024, 7, 7, None]
