@@ -44,7 +44,7 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
     repeat a doc_id, or lack one, are packed like any other. Other columns are
     ignored; an empty table gives no rows.
     """
-    vocabulary = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(tokenizer_dir, "byte_bpe_50k")
     pieces = stored(
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(lambda batches: _pieces(batches, vocabulary), PIECES),
         "pieces",
@@ -138,22 +138,41 @@ def _filling(gap: int, lengths: list[int], left: dict[int, int], pattern: list[i
     return None
 
 
-@lru_cache(maxsize=1)
-def _encoding(vocabulary: str):
-    """The byte-level encoding whose ranks ``vocabulary`` lists, without special tokens."""
-    import tiktoken
+class _Encoder:
+    """Token ids of whole texts, as the tokenizer file ``<vocabulary>.json`` gives them.
+
+    The same ranks and special tokens in a faster encoder do nearly all the work. It
+    gives up on very long runs of white space, which the tokenizer itself then encodes.
+    """
+
+    def __init__(self, vocabulary: str):
+        import tiktoken
+        from tokenizers import Tokenizer
 
-    with open(vocabulary, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer = Tokenizer.from_file(f"{vocabulary}.json")
+        special = {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        with open(f"{vocabulary}.tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _Encoder:
+    return _Encoder(vocabulary)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoding = _encoding(vocabulary)
+    encoder = _encoder(vocabulary)
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
+            ids = np.append(encoder.encode(text.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
             total = len(ids)
             cuts = [0, *range(total % SEQUENCE_TOKENS or SEQUENCE_TOKENS, total + 1, SEQUENCE_TOKENS)]
             for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
