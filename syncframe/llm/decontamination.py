@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from syncframe.llm.storage import read_table, small_side, stored
 
-# A leak repeats three quarters of an item in place, or 15 words if it has more than 20. Shorter items than
-# WHOLE_BELOW are repeated word for word, and those under three words can't be told from chance.
+# A leak repeats three quarters of an item in place, or 15 words if it has more than 20, within 63 words in a row.
+# Items under WHOLE_BELOW words are repeated word for word, and those under three words can't be told from chance.
 MIN_SHARE = 0.75
 LONG_ENOUGH = 20
+STRETCH = 63
 WHOLE_BELOW = 10
 
 # A seed is three words, the last at most REACH after the first; those between may differ. 15 equal words have
@@ -18,6 +19,9 @@ WHOLE_BELOW = 10
 REACH = 8
 SEEDS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 
+# Words of a document that travel together when hits are verified, besides those of the longest item.
+CHUNK_WORDS = 1_024
+
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that repeat a benchmark item: doc_id, item_id, first_word, equal_words, item_words.
@@ -32,31 +36,34 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A null text gives no rows, and so does an item of one or two words. Repeated
     rows give one result. Other columns are ignored.
     """
-    items = _hashed_words(benchmark, "item_id", "item_words")
-    seeds = stored(_seeds(_windows(items, "item_id", "item_words"), "item_id").distinct(), "benchmark-seeds")
+    items = stored(_hashed_words(benchmark, "item_id", "item_words").where(F.size("item_words") > 2).distinct(), "benchmark-words")
+    longest = items.agg(F.coalesce(F.max(F.size("item_words")), F.lit(0))).first()[0]
+    windows = _windows(items, "item_id", "item_words", F.size("item_words").alias("n_words"))
+    seeds = stored(_seeds(windows, "item_id", "n_words").distinct().withColumnRenamed("place", "item_place"), "benchmark-seeds")
     vocabulary = stored(items.select(F.explode("item_words").alias("word_0")).distinct(), "benchmark-vocabulary")
-    seeds = seeds.withColumnRenamed("place", "item_place")
+
     words = _hashed_words(documents, "doc_id", "doc_words")
-    windows = _windows(words, "doc_id", "doc_words").join(small_side(vocabulary), "word_0", "left_semi")
     hits = (
-        _seeds(windows, "doc_id")
+        _seeds(_windows(words, "doc_id", "doc_words").join(small_side(vocabulary), "word_0", "left_semi"), "doc_id")
         .join(small_side(seeds), "seed")
-        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("first_word"))
+        .select("doc_id", "item_id", "n_words", (F.col("place") - F.col("item_place")).alias("first_word"))
         .distinct()
     )
-    hits = small_side(stored(hits, "seed-hits"))
-    in_place = F.filter(
-        F.sequence(F.lit(0), F.size("item_words") - 1),
-        lambda k: F.get("doc_words", F.col("first_word") + k) == F.get("item_words", k),
-    )
-    compared = (
-        words.join(hits, "doc_id")
-        .join(small_side(stored(items, "benchmark-words")), "item_id")
-        .select("doc_id", "item_id", "first_word", F.size(in_place).alias("equal_words"), F.size("item_words").alias("n_words"))
-    )
-    share = F.when(F.col("n_words") < WHOLE_BELOW, 1.0).otherwise(MIN_SHARE)
-    leaks = compared.where(F.col("equal_words") >= share * F.least("n_words", F.lit(LONG_ENOUGH)))
-    best = F.max(F.struct("equal_words", (-F.col("first_word")).alias("place"), "n_words")).alias("best")
+    size = max(CHUNK_WORDS, longest)
+    hits = small_side(stored(hits.withColumn("chunk", F.floor(F.col("first_word") / size).cast("int")), "seed-hits"))
+    placed = _chunks(words, size, longest).join(hits, ["doc_id", "chunk"])
+    compared = placed.join(small_side(items), "item_id").where(F.size("item_words") == F.col("n_words"))
+
+    def equal(k: F.Column) -> F.Column:
+        return F.get("chunk_words", F.col("first_word") - F.col("chunk_start") + k) == F.get("item_words", k)
+
+    equal_places = F.filter(F.sequence(F.lit(0), F.col("n_words") - 1), equal)
+    needed = F.when(F.col("n_words") < WHOLE_BELOW, F.col("n_words")).otherwise(MIN_SHARE * F.least("n_words", F.lit(LONG_ENOUGH)))
+    compared = compared.select("doc_id", "item_id", "first_word", "n_words", needed.alias("needed"), equal_places.alias("equal_places"))
+    # In a longer item, enough of the equal words must lie within one stretch.
+    near = F.exists("equal_places", lambda first: F.size(F.filter("equal_places", lambda k: (k >= first) & (k < first + STRETCH))) >= F.col("needed"))
+    leaks = compared.where(F.size("equal_places") >= F.col("needed")).where((F.col("n_words") <= STRETCH) | near)
+    best = F.max(F.struct(F.size("equal_places").alias("equal_words"), (-F.col("first_word")).alias("place"), "n_words")).alias("best")
     return (
         leaks.groupBy("doc_id", "item_id")
         .agg(best)
@@ -88,15 +95,36 @@ def _hashed_words(texts: DataFrame, key: str, name: str) -> DataFrame:
     return texts.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, F.transform(words, lambda w: F.xxhash64(w)).alias(name))
 
 
-def _windows(hashed: DataFrame, key: str, words: str) -> DataFrame:
-    """(key, place, word_0 to word_8) from every word on that two others follow; null after the end."""
-    places = hashed.where(F.size(words) > 2).select(key, words, F.explode(F.sequence(F.lit(0), F.size(words) - 3)).alias("place"))
-    return places.select(key, "place", *(F.get(words, F.col("place") + k).alias(f"word_{k}") for k in range(REACH + 1)))
+def _chunks(words: DataFrame, size: int, longest: int) -> DataFrame:
+    """(doc_id, chunk, chunk_start, chunk_words): every document in parts, so that a hit never carries a whole one.
+
+    Chunk c holds all words under any item that starts ``size`` * c words into the document, or up to ``size`` - 1 later.
+    """
+    parts = words.select("doc_id", "doc_words", F.explode(F.sequence(F.lit(-1), F.floor(F.size("doc_words") / size).cast("int"))).alias("chunk"))
+    parts = parts.withColumn("chunk_start", F.greatest(F.lit(0), F.col("chunk") * size))
+    end = (F.col("chunk") + 1) * size + longest
+    return parts.select("doc_id", "chunk", "chunk_start", F.slice("doc_words", F.col("chunk_start") + 1, end - F.col("chunk_start")).alias("chunk_words"))
+
 
+def _windows(hashed: DataFrame, key: str, words: str, *others: F.Column) -> DataFrame:
+    """(key, others, place, word_0 to word_8) from every word on that two others follow; null after the end."""
+    places = hashed.where(F.size(words) > 2).select(key, *others, words, F.explode(F.sequence(F.lit(0), F.size(words) - 3)).alias("place"))
+    row = [F.get(words, F.col("place") + k).alias(f"word_{k}") for k in range(REACH + 1)]
+    return places.select(*[name for name in places.columns if name != words], *row)
 
-def _seeds(windows: DataFrame, key: str) -> DataFrame:
-    """(key, place, seed) of every window; a seed that would pass the end is null."""
-    seeds = [
-        F.when(F.col(f"word_{b}").isNotNull(), F.xxhash64(F.lit(REACH * a + b), "word_0", f"word_{a}", f"word_{b}")) for a, b in SEEDS
-    ]
-    return windows.select(key, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
+
+def _seeds(windows: DataFrame, *keys: str) -> DataFrame:
+    """(keys, place, seed) of every window; a seed that would pass the end is left out.
+
+    The words are hashes already, so a seed only rotates them by their distance and combines them.
+    """
+
+    def rotated(word: str, bits: int) -> F.Column:
+        left = F.call_function("shiftleft", F.col(word), F.lit(bits))
+        return left.bitwiseOR(F.shiftrightunsigned(word, 64 - bits))
+
+    turned = windows.select(
+        *keys, "place", "word_0", *(rotated(f"word_{a}", 3 * a).alias(f"second_{a}") for a in range(1, REACH)), *(rotated(f"word_{b}", 30 + 3 * b).alias(f"third_{b}") for b in range(2, REACH + 1))
+    )
+    seeds = [F.col("word_0").bitwiseXOR(F.col(f"second_{a}")).bitwiseXOR(F.col(f"third_{b}")) for a, b in SEEDS]
+    return turned.select(*keys, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
