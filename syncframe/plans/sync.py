@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -129,12 +131,15 @@ def state_root(spark: SparkSession, folder: str, name: str) -> str:
     return f"{registry_root(spark, folder, name)}-{deliveries_fingerprint(spark, folder)}"
 
 
-def run_sync(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncResult:
+def run_sync(
+    spark: SparkSession, inputs: SyncInputs, root: str, apply: Callable[[DataFrame, DataFrame], DataFrame] = partial(apply_reports, keep_previous=True)
+) -> SyncResult:
     """Sync the registry from every accepted delivery and publish it at ``root``.
 
     Header checks run first on the header records alone; refused deliveries
     are skipped and published as ``refused_deliveries`` next to the
-    ``registry`` and the one-row ``counts`` table.
+    ``registry`` and the one-row ``counts`` table. ``apply`` makes the new
+    registry, with its former values, from the present one and the clean records.
     """
     reports = ReportSet.from_inputs(inputs)
     info = reports.deliveries_info
@@ -147,7 +152,7 @@ def run_sync(spark: SparkSession, inputs: SyncInputs, root: str) -> SyncResult:
         "delivery_id", "file_name", "missing_columns", "duplicate_columns", "long_records"
     )
 
-    updated = apply_reports(inputs.registry, reports.clean, keep_previous=True).persist(
+    updated = apply(inputs.registry, reports.clean).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     observed = Observation("sync")

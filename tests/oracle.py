@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("contract_registry", "report_deliveries", "report_lines", "orders")
+TABLES = ("contract_registry", "report_deliveries", "report_lines", "key_corrections", "orders")
 
 
 def run_duckdb(folder: str, sql: str):
