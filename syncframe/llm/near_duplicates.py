@@ -24,7 +24,7 @@ BRANCHES = 2
 DEPTH = 8
 SMALL_NODE = 40
 PLACES = 128
-SKETCH_WORDS = PLACES // 64
+SKETCH_WORDS = PLACES // 64  # one more number follows them in ``bits``: the size of the set
 
 # Two branches repeat the pairs of a node whose members are more alike than this, so it is compared as it is.
 ALIKE = 1 / BRANCHES
@@ -113,13 +113,14 @@ def _sketch_columns(texts: pa.Array) -> list[pa.Array]:
             lowest[filled, k] = np.minimum.reduceat(hashes * factor, starts[:-1][filled])
     lowest = mixed(lowest)
     bits = np.packbits((lowest & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+    bits = np.column_stack([bits, sizes])
     tokens = (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
     places = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * PLACES)
     return [
         pa.array(sizes),
         *(pa.array(d.view(np.int64)) for d in digests),
         pa.ListArray.from_arrays(places, pa.array(tokens.ravel())),
-        pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(bits.ravel())),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * (SKETCH_WORDS + 1)), pa.array(bits.ravel())),
     ]
 
 
@@ -159,27 +160,29 @@ def _likeness() -> F.Column:
 
 
 def _differing_bits(one: str, other: str) -> F.Column:
-    return sum(F.bit_count(F.get(one, F.lit(w)).bitwiseXOR(F.get(other, F.lit(w)))) for w in range(SKETCH_WORDS))
+    """In how many places two sketches differ: in all of them if the sets are too unequal in size to be similar."""
+    sizes = [F.get(sketch, F.lit(SKETCH_WORDS)) for sketch in (one, other)]
+    unequal = 100 * F.least(*sizes) < MIN_PERCENT * F.greatest(*sizes)
+    differing = sum(F.bit_count(F.get(one, F.lit(w)).bitwiseXOR(F.get(other, F.lit(w)))) for w in range(SKETCH_WORDS))
+    return F.when(unequal, F.lit(PLACES)).otherwise(differing)
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough on their full shingle sets, computed from both whole texts."""
+    """The pairs (a, b) that are similar enough on their full shingle sets. Each text is cut into shingles once."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     texts = documents.join(small_side(wanted), "doc_id", "left_semi")
-    return (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar_pairs, "a bigint, b bigint")
-        .distinct()
-    )
+    sets = stored(texts.mapInArrow(_shingle_sets, "doc_id bigint, shingles array<bigint>").where("size(shingles) > 0"), "shingle-sets")
+    one, other = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    # 100 * shared >= MIN_PERCENT * (both sizes - shared), with the costly count on one side only.
+    shared, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    similar = (100 + MIN_PERCENT) * shared.cast("bigint") >= MIN_PERCENT * sizes.cast("bigint")
+    return pairs.join(one, "a").join(other, "b").where(similar).select("a", "b").distinct()
 
 
-def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for row, texts in text_slices(batch.column("text_a")):
-            others = batch.column("text_b").slice(row, len(texts))
-            for one, other in zip(shingle_sets(texts), shingle_sets(others)):
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(shared > 0 and 100 * shared >= MIN_PERCENT * (len(one) + len(other) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for row, texts in text_slices(batch.column("text")):
+            sets = shingle_sets(texts)
+            places = np.concatenate([[0], np.cumsum([len(own) for own in sets])]).astype(np.int32)
+            shingles = pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.record_batch([batch.column("doc_id").slice(row, len(texts)), shingles], ["doc_id", "shingles"])

@@ -11,6 +11,9 @@ from syncframe.llm.text_bytes import runs, utf8_bytes, word_bounds
 
 WORDS_PER_SHINGLE = 5
 
+# Words are hashed in blocks of about this many bytes, which bounds the memory that a very long text takes.
+BLOCK_BYTES = 4_000_000
+
 _random = np.random.default_rng(20240601)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
@@ -39,11 +42,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words start (one more than texts)."""
     data, offsets = utf8_bytes(texts)
     starts, ends, first = word_bounds(data, offsets, _IN_WORD)
-    if not len(data):
-        return np.zeros(0, np.uint64), first
+    hashes = np.zeros(len(starts), np.uint64)
+    blocks = np.searchsorted(starts, np.arange(0, len(data) + BLOCK_BYTES, BLOCK_BYTES))
+    for a, b in zip(blocks[:-1], blocks[1:]):
+        if a < b:
+            begin = starts[a]
+            hashes[a:b] = _hashed(data[begin : ends[b - 1]], starts[a:b] - begin, ends[a:b] - begin)
+    return hashes, first
+
+
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run of bytes from ``starts`` to ``ends``, wherever it lies."""
     up, down = _powers(1 << int(len(data)).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[starts]) * down[starts]), first
+    return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -53,8 +53,7 @@ def similar_components(
         .distinct(),
         "star-pairs",
     )
-    links = stored(confirm(tried), "star-links")
-    joined = stored(connected_components(links), "star-components")
+    joined = stored(connected_components(stored(confirm(tried), "star-links")), "star-components")
 
     def crossing(dealt: DataFrame, others: DataFrame, by: list[str]) -> DataFrame:
         """Pairs of different components that share ``by``, are near enough and weren't tried."""
@@ -74,14 +73,29 @@ def similar_components(
         else:
             pairs = stored(crossing(placed.where("component <> main"), placed, ["node"]), "crossing-pairs")
         if not pairs.isEmpty():
-            links = links.union(stored(confirm(pairs), "crossing-links"))
+            joined = _joined_further(joined, stored(confirm(pairs), "crossing-links"))
             tried = tried.union(pairs)
-            joined = stored(connected_components(links), "joined")
         if last:
             break
     return joined
 
 
+def _joined_further(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """``joined`` after new ``links``; only the components that they connect are searched, each as one node."""
+    if links.isEmpty():
+        return joined
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    known = stored(joined.join(ends, "id", "full").select("id", F.coalesce("component", "id").alias("component")), "known-components")
+    between = (
+        links.join(known.select(F.col("id").alias("a"), F.col("component").alias("to_a")), "a")
+        .join(known.select(F.col("id").alias("b"), F.col("component").alias("to_b")), "b")
+        .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
+        .distinct()
+    )
+    merged = connected_components(stored(between, "component-links")).select(F.col("id").alias("component"), F.col("component").alias("lowest"))
+    return stored(known.join(merged, "component", "left").select("id", F.coalesce("lowest", "component").alias("component")), "joined")
+
+
 def _nearly_joined(placed: DataFrame) -> bool:
     """Whether comparing what is outside the central components takes no more than another step of blocks."""
     outside = F.sum(F.when(F.col("component") != F.col("main"), F.col("size")).otherwise(0))
