@@ -59,12 +59,17 @@ class LinearChain:
         """The best tags (Viterbi) of sequences laid on end; ``first`` marks where each starts.
 
         A token is surely outside when even the kindest neighbours couldn't
-        make another tag worth its score. Such tokens part their sequence into
+        make another tag worth its score. That covers what the next token loses
+        if it must turn from inside to begin. Such tokens part their sequence into
         independent pieces, so only the pieces between them are searched.
         """
         scores = features @ self.weights
-        gain = self.steps[:, 1:].max() + self.steps[1:].max() - self.steps[:, 0].min() - self.steps[0, :2].min()
-        open_tokens = scores[:, 0] <= scores[:, 1:].max(axis=1) + max(0.0, gain)
+        from_before = max(0.0, self.steps[:, 1:].max() - self.steps[:, 0].min())
+        to_next = max(0.0, self.steps[1:].max() - self.steps[0, :2].min())
+        turned = np.zeros(len(scores))
+        turned[:-1] = np.maximum(0, scores[1:, 2] - scores[1:, 1]) + max(0.0, (self.steps[2] - self.steps[1]).max())
+        turned[:-1][first[1:]] = 0
+        open_tokens = scores[:, 0] <= scores[:, 1:].max(axis=1) + from_before + to_next + turned
         tags = np.zeros(len(scores), np.int8)
         places = np.flatnonzero(open_tokens)
         if not len(places):

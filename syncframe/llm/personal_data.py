@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,11 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Only words with a digit or an at sign, or between two of them, can belong to the entities sought.
+# Every entity sought holds a digit or an at sign, so it lies within ``MAX_TOKENS`` - 1 words of one.
 _TELLING = re.compile(r"[0-9@]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_ADDRESS = re.compile(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]+")
+_NUMBER = re.compile(r"[+(0][0-9 ()/.-]+[0-9][.,;:]?")
 _CONTEXT = re.compile(r"phone|call|tel|mobile|fax|mail|card|visa|address|ip\b|server|host|contact", re.I)
 SCHEMA = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
 
@@ -40,7 +43,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     E-mail addresses, IP addresses, card numbers that pass Luhn's test and
     international phone numbers are found by pattern. A semi-Markov conditional
-    random field then looks at the words around digits and at signs. It scores
+    random field then looks at all words near digits and at signs. It scores
     whole candidate spans of up to six words by what they hold together, and
     chooses boundaries and types jointly. It adds what no pattern covers, such
     as numbers in national form, under kinds that start with ``field_``. It is
@@ -88,7 +91,7 @@ def _is_card(text: str) -> bool:
     return (sum(digits[-1::-2]) + sum(d * 2 - 9 * (d > 4) for d in digits[-2::-2])) % 10 == 0
 
 
-def span_features(text: str, before: str) -> list[float]:
+def span_features(text: str, announced: bool) -> list[float]:
     """What a candidate span holds as a whole, and whether the words before it announce personal data."""
     digits = sum(map(str.isdigit, text))
     letters = sum(map(str.isalpha, text))
@@ -110,17 +113,31 @@ def span_features(text: str, before: str) -> list[float]:
         14 <= digits <= 19 and _is_card(re.sub(r"[^0-9]", "", text)),
         " " in text,
         text[:1] in ".,;:" or text[-1:] in "-+(",
-        bool(_CONTEXT.search(before)),
-        bool(_CONTEXT.search(before)) and 7 <= digits <= 13,
+        announced,
+        announced and 7 <= digits <= 13,
         "/" in text or "=" in text or "%" in text,
+        bool(_ADDRESS.fullmatch(text)),
+        bool(_NUMBER.fullmatch(text)) and 9 <= digits <= 13,
+        False,
     ]
 
 
-def _candidates(text: str, words: list[tuple[int, int]], before: str) -> list[np.ndarray]:
-    return [
-        np.array([span_features(text[words[first][0] : end], before) for first in range(last, max(-1, last - MAX_TOKENS), -1)], float)
-        for last, (_, end) in enumerate(words)
-    ]
+# Spans without a digit or an at sign all look like this.
+_PLAIN = [1.0] + [0.0] * (len(span_features("", False)) - 2) + [1.0]
+
+
+def _candidates(text: str, words: list[tuple[int, int]]) -> list[np.ndarray]:
+    """The features of the spans that end with each word, shortest first."""
+    announced = [bool(_CONTEXT.search(text, max(0, start - 20), start)) for start, _ in words]
+    telling = [bool(_TELLING.search(text, *word)) for word in words]
+    found = []
+    for last, (_, end) in enumerate(words):
+        spans, holds = [], False
+        for first in range(last, max(-1, last - MAX_TOKENS), -1):
+            holds = holds or telling[first]
+            spans.append(span_features(text[words[first][0] : end], announced[first]) if holds else _PLAIN)
+        found.append(np.array(spans, float))
+    return found
 
 
 def train() -> SemiMarkov:
@@ -138,7 +155,19 @@ def train() -> SemiMarkov:
         return next(body + d for d in "0123456789" if _is_card(body + d))
 
     forms = {
-        0: [lambda: digits(draw.randint(1, 6)), lambda: f"{digits(1)}.{digits(2)}", lambda: f"{name()}{digits(2)}", lambda: f"@{name()}", lambda: digits(24)],
+        0: [
+            name,
+            lambda: f"{name()} {name()}",
+            lambda: f"{name()} {name()} {name()}",
+            lambda: digits(draw.randint(1, 9)),
+            lambda: f"{digits(1)}.{digits(2)}",
+            lambda: f"{digits(2)}/{digits(2)}/{digits(4)}",
+            lambda: f"{digits(2)} / {digits(3)}",
+            lambda: f"{name()}{digits(2)}",
+            lambda: f"@{name()}",
+            lambda: f"{digits(2)} @ {name()}",
+            lambda: digits(24),
+        ],
         1: [lambda: f"{name()}@{name()}.org", lambda: f"{name()} @ {name()}.com"],
         2: [lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4))],
         3: [card, lambda: " ".join(re.findall("....", card())), lambda: ".".join(re.findall("....", card()))],
@@ -147,45 +176,57 @@ def train() -> SemiMarkov:
             lambda: f"0{digits(2)} {digits(4)} {digits(4)}",
             lambda: f"({digits(3)}) {digits(3)}-{digits(4)}",
             lambda: f"0{digits(3)}-{digits(7)}",
+            lambda: f"0{digits(2)} / {digits(7)}",
         ],
     }
     announced = {0: ["in", "the year", "about"], 1: ["mail", "contact"], 2: ["server", "host"], 3: ["card", "visa"], 4: ["call", "phone", "tel"]}
-    model = SemiMarkov(len(span_features("", "")), len(forms))
+    model = SemiMarkov(len(_PLAIN), len(forms))
     sequences, entities = [], []
     for _ in range(TRAINING_LINES):
         parts, marks, tokens = [], [], 0
-        kinds = draw.choices(list(forms), k=draw.randint(1, 2))
-        for kind in kinds:
-            part = draw.choice(forms[kind])()
-            size = len(part.split())
+        for kind in draw.choices(list(forms), weights=[4, 1, 1, 1, 1], k=draw.randint(1, 4)):
+            before, part = draw.choice(announced[kind] + [name()]), draw.choice(forms[kind])()
+            start, size = tokens + len(before.split()), len(part.split())
             if kind:
-                marks.append((tokens, tokens + size, kind))
-            parts.append(part)
-            tokens += size
+                marks.append((start, start + size, kind))
+            parts += [before, part]
+            tokens = start + size
         text = " ".join(parts)
-        before = draw.choice(announced[kinds[0]] + [name()])
-        sequences.append(_candidates(text, [m.span() for m in _WORD.finditer(text)], before))
+        sequences.append(_candidates(text, [m.span() for m in _WORD.finditer(text)]))
         entities.append(marks)
     model.fit(sequences, entities)
     return model
 
 
+def _islands(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Groups of neighbouring words that hold every span an entity could take."""
+    words, after = [], 0
+    recent: deque[tuple[int, int]] = deque(maxlen=MAX_TOKENS - 1)
+    for match in _WORD.finditer(text):
+        word = match.span()
+        if _TELLING.search(text, *word):
+            words += [*recent, word]
+            recent.clear()
+            after = MAX_TOKENS - 1
+        elif after:
+            words.append(word)
+            after -= 1
+        else:
+            if words and len(recent) == recent.maxlen:
+                yield words
+                words = []
+            recent.append(word)
+    if words:
+        yield words
+
+
 def field_spans(text: str, model: SemiMarkov) -> list[Span]:
-    """The entities that the field finds in each island of words with digits or at signs."""
-    islands: list[list[tuple[int, int]]] = []
-    at = 0
-    while match := _TELLING.search(text, at):
-        start = match.start()
-        while start > at and text[start - 1] not in " \t\n\v\f\r":
-            start -= 1
-        word = _WORD.match(text, start).span()
-        near = islands and text[islands[-1][-1][1] : word[0]] == " "
-        islands[-1].append(word) if near else islands.append([word])
-        at = word[1]
+    """The entities that the field finds near digits and at signs."""
+    if not _TELLING.search(text):
+        return []
     found = []
-    for words in islands:
-        before = text[max(0, words[0][0] - 20) : words[0][0]]
-        for first, end, kind in model.decode(_candidates(text, words, before)):
+    for words in _islands(text):
+        for first, end, kind in model.decode(_candidates(text, words)):
             start, stop = words[first][0], words[end - 1][1]
             while stop > start and text[stop - 1] in ".,;:!?)\"'":
                 stop -= 1
