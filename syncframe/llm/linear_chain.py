@@ -59,17 +59,13 @@ class LinearChain:
         """The best tags (Viterbi) of sequences laid on end; ``first`` marks where each starts.
 
         A token is surely outside when even the kindest neighbours couldn't
-        make another tag worth its score. That covers what the next token loses
-        if it must turn from inside to begin. Such tokens part their sequence into
+        make another tag worth its score. Such tokens part their sequence into
         independent pieces, so only the pieces between them are searched.
         """
         scores = features @ self.weights
         from_before = max(0.0, self.steps[:, 1:].max() - self.steps[:, 0].min())
         to_next = max(0.0, self.steps[1:].max() - self.steps[0, :2].min())
-        turned = np.zeros(len(scores))
-        turned[:-1] = np.maximum(0, scores[1:, 2] - scores[1:, 1]) + max(0.0, (self.steps[2] - self.steps[1]).max())
-        turned[:-1][first[1:]] = 0
-        open_tokens = scores[:, 0] <= scores[:, 1:].max(axis=1) + from_before + to_next + turned
+        open_tokens = scores[:, 0] <= scores[:, 1:].max(axis=1) + from_before + to_next + self._lost_after(scores, first)
         tags = np.zeros(len(scores), np.int8)
         places = np.flatnonzero(open_tokens)
         if not len(places):
@@ -79,6 +75,20 @@ class LinearChain:
             tags[piece] = self._best(scores[piece], first[piece[0]], piece[-1] + 1 == len(first) or first[piece[-1] + 1])
         return tags
 
+    def _lost_after(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """What the tokens after each one lose at most if it turns to outside, which no inside may follow.
+
+        A next token that was inside turns to begin or, if that loses less, to outside as well, and so on.
+        """
+        to_begin = scores[:, 2] - scores[:, 1] + max(0.0, (self.steps[2] - self.steps[1]).max())
+        to_outside = scores[:, 2] - scores[:, 0] + max(0.0, self.steps[2].max() - self.steps[0, :2].min())
+        lost = np.zeros(len(scores))
+        own = to_begin
+        for _ in range(3):
+            lost[:-1] = np.where(first[1:], 0, np.maximum(0, own[1:]))
+            own = np.minimum(to_begin, to_outside + lost)
+        return lost
+
     def _best(self, scores: np.ndarray, at_start: bool, at_end: bool) -> list[int]:
         steps = self._allowed().tolist()
         rows = scores.tolist()
