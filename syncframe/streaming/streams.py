@@ -26,6 +26,9 @@ from ..plans.reports import RECORD_ORDER, ReportSet
 from ..plans.sync import ASSIGNED
 from .ledger import BatchLedger
 
+# Size of the files that one batch takes at most, if more than one wait.
+BATCH_BYTES = 1 << 29
+
 LINES_SCHEMA = "delivery_id bigint, line_no bigint, line string"
 EVENT_SCHEMA = (
     "delivery_id bigint, delivered_at timestamp, cod_contrato string, ano_contrato bigint, "
@@ -43,13 +46,16 @@ def run_landing_stream(
     landing: str,
     root: str,
     handle: Callable[[DataFrame, int, BatchLedger], None],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> BatchLedger:
     """Process every file in ``landing`` not yet processed, then stop.
 
     ``handle(lines, batch_id, ledger)`` does the batch's work and commits it.
+    A batch takes the files that wait, up to ``BATCH_BYTES`` of them or
+    ``max_files_per_trigger``, so a backlog of many files costs few batches.
     The stream's checkpoint lives under ``root`` next to the ledger.
     """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     ledger = BatchLedger(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +69,7 @@ def run_landing_stream(
 
     query = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", "36500d")  # files that arrive late carry old modification times
         .parquet(landing)
         .writeStream.foreachBatch(each)
@@ -117,7 +123,7 @@ def _track_status(key, batches, state):
 
 
 def status_change_stream(
-    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int = 16
+    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Emit an event whenever a key's reported status differs from the last one seen.
 
@@ -175,7 +181,7 @@ def delivery_counts(reports: ReportSet) -> DataFrame:
 
 
 def arrival_monitor_stream(
-    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int = 16
+    spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per arrival day (UTC): files, refused files, records, clean and rejected records.
 
@@ -230,7 +236,7 @@ def report_folder_stream(
         synced.write.parquet(ledger.path("registry", token))
         ledger.commit(token)
 
-    ledger = run_landing_stream(spark, landing, root, handle)
+    ledger = run_landing_stream(spark, landing, root, handle, 1)
     latest = ledger.latest()
     if latest is None:
         return registry
