@@ -87,84 +87,47 @@ def batch_reports(lines: DataFrame, deliveries: DataFrame) -> ReportSet:
     return ReportSet(lines, deliveries.join(present, "delivery_id", "left_semi"))
 
 
-STATE_ROW_SCHEMA = (
-    "cod_contrato string, ano_contrato bigint, delivery_id bigint, delivered_at timestamp, cod_situ string"
-)
-LAST_STATUS_SCHEMA = "cod_situ string"
-
-
-def _track_status(key, batches, state):
-    """Per contract key: compare each delivery's status with the last one seen.
-
-    ``batches`` holds the key's states from one micro-batch (one row per
-    delivery, so at most the batch's deliveries); the last status seen
-    lives in Spark's state store.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["delivered_at", "delivery_id"])
-    seen = state.exists
-    last = state.get[0] if seen else None
-    events = []
-    for row in rows.itertuples(index=False):
-        status = None if pd.isna(row.cod_situ) else row.cod_situ
-        if not seen or status != last:
-            events.append(
-                (row.delivery_id, row.delivered_at, row.cod_contrato, row.ano_contrato, not seen, last, status)
-            )
-        seen, last = True, status
-    state.update((last,))
-    yield pd.DataFrame(
-        events,
-        columns=[
-            "delivery_id", "delivered_at", "cod_contrato", "ano_contrato", "first_seen", "old_cod_situ", "new_cod_situ",
-        ],
-    )
-
-
 def status_change_stream(
     spark: SparkSession, landing: str, deliveries: DataFrame, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Emit an event whenever a key's reported status differs from the last one seen.
 
-    Two streams. The first reads the landing folder and, per micro-batch,
-    reduces each accepted delivery to one state per key (a map-side
-    aggregate), publishing the result atomically by renaming a finished
-    folder into place. The second reads those states and keeps each key's
-    last status in Spark's state store with ``applyInPandasWithState``:
-    only keys present in a batch are touched, and a group holds at most the
-    batch's deliveries for one key. Events go to a file sink, each exactly
-    once. Refused deliveries are ignored. Returns all events.
+    Durable state is the last status of every key. A batch reduces each
+    accepted delivery to one state per key (a map-side aggregate), puts a key's
+    states in arrival order behind its last one and emits those that differ
+    from the one before. Events and the new last statuses are committed
+    together, so each event is emitted exactly once. Refused deliveries are
+    ignored. Returns all events.
     """
-    staging, published = f"{root}/states/_staging", f"{root}/states/published"
+    arrival = ("delivered_at", "delivery_id")
 
     def handle(lines: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
-        states = key_states(batch_reports(lines, deliveries).clean).select(
-            *KEY, "delivery_id", "delivered_at", "cod_situ"
-        )
+        previous = ledger.latest_before(batch_id)
         token = ledger.new_token(batch_id)
-        states.write.parquet(f"{staging}/{token}")
-        fs, target = ledger._fs(f"{published}/{token}")
-        fs.mkdirs(target.getParent())
-        fs.rename(ledger._fs(f"{staging}/{token}")[1], target)
+        reports = batch_reports(lines, deliveries)
+        states = key_states(reports.clean).select(*KEY, *arrival, "cod_situ", F.lit(True).alias("new"))
+        if previous:
+            states = states.unionByName(ledger.read("last", previous).withColumn("new", F.lit(False)))
+        of_key = Window.partitionBy(*KEY).orderBy("new", *arrival)
+        followed = states.select(
+            "*", F.lag(F.struct("cod_situ")).over(of_key).alias("before"), F.lead("new").over(of_key).isNull().alias("last")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        changed = F.col("before").isNull() | ~F.col("before.cod_situ").eqNullSafe(F.col("cod_situ"))
+        events = followed.where(F.col("new") & changed).select(
+            "delivery_id",
+            "delivered_at",
+            *KEY,
+            F.col("before").isNull().alias("first_seen"),
+            F.col("before.cod_situ").alias("old_cod_situ"),
+            F.col("cod_situ").alias("new_cod_situ"),
+        )
+        events.write.parquet(ledger.path("events", token))
+        followed.where("last").select(*KEY, *arrival, "cod_situ").write.parquet(ledger.path("last", token))
         ledger.commit(token)
+        followed.unpersist()
+        reports.release()
 
-    ledger = run_landing_stream(spark, landing, f"{root}/states", handle, max_files_per_trigger)
-    fs, folder = ledger._fs(published)
-    fs.mkdirs(folder)
-    query = (
-        spark.readStream.schema(STATE_ROW_SCHEMA)
-        .parquet(f"{published}/*")
-        .groupBy(*KEY)
-        .applyInPandasWithState(_track_status, EVENT_SCHEMA, LAST_STATUS_SCHEMA, "append", "NoTimeout")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/events")
-        .option("checkpointLocation", f"{root}/_events_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
+    return run_landing_stream(spark, landing, root, handle, max_files_per_trigger).read_all("events", EVENT_SCHEMA)
 
 
 def delivery_counts(reports: ReportSet) -> DataFrame:

@@ -57,3 +57,10 @@ def test_arrival_counts_take_waiting_files_in_one_batch(spark, inputs, landing,
     together = streams.arrival_monitor_stream(spark, landing, inputs.deliveries, str(tmp_path / "days"))
     assert len(BatchLedger(spark, str(tmp_path / "days")).tokens()) == 1
     assert together.agg(F.sum("deliveries"), F.sum("refused"), F.sum("clean")).first()[:] == (FILES, 1, FILES - 1)
+
+
+def test_status_events_are_the_same_in_one_batch_and_in_many(spark, inputs, landing, tmp_path):
+    together = streams.status_change_stream(spark, landing, inputs.deliveries, str(tmp_path / "all"))
+    assert len(BatchLedger(spark, str(tmp_path / "all")).tokens()) == 1
+    found = {(r["delivery_id"], r["first_seen"], r["old_cod_situ"], r["new_cod_situ"]) for r in together.collect()}
+    assert (1, True, None, "S0") in found and (6, False, "S0", "S1") in found and len(found) == 3 + 3 * 3
