@@ -35,6 +35,11 @@ EVENT_SCHEMA = (
     "first_seen boolean, old_cod_situ string, new_cod_situ string"
 )
 DAY_SCHEMA = "day date, deliveries bigint, refused bigint, records bigint, clean bigint, rejected bigint"
+PROCESSED_SCHEMA = "batch bigint, delivered_at timestamp, delivery_id bigint"
+ASSIGNED_SCHEMA = (
+    "batch bigint, cod_contrato string, ano_contrato bigint, inicio_vigencia date, cod_situ string, "
+    "report_date date, delivered_at timestamp, delivery_id bigint, line_no bigint"
+)
 REFUSED_SCHEMA = (
     "delivery_id bigint, file_name string, missing_columns array<string>, "
     "duplicate_columns array<string>, long_records bigint"
@@ -171,41 +176,62 @@ def arrival_monitor_stream(
 
 
 def report_folder_stream(
-    spark: SparkSession, landing: str, deliveries: DataFrame, registry: DataFrame, root: str
+    spark: SparkSession, landing: str, deliveries: DataFrame, registry: DataFrame, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keep the registry synced as report files land; returns the latest published registry.
 
     Durable state is the winning record per key so far; each batch merges
     its own winners by report order, so late files never override newer
-    reports and resent files change nothing. The registry is republished and
-    refused files are listed after every batch.
+    reports and resent files change nothing. Every file publishes what it
+    assigns, so the registry can be read as it was after any file
+    (:func:`registry_after`), and the whole registry is republished after every
+    batch. Refused files are listed.
     """
     values = ("inicio_vigencia", "cod_situ")
 
     def handle(lines: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
         previous = ledger.latest_before(batch_id)
         reports = batch_reports(lines, deliveries)
-        batch_winners = latest_per_key(reports.clean, KEY, RECORD_ORDER, values)
+        token = ledger.new_token(batch_id)
+        of_file = latest_per_key(reports.clean, (*KEY, "delivery_id"), ("line_no",), (*values, "report_date", "delivered_at"))
+        of_file.select(F.lit(batch_id).cast("bigint").alias("batch"), *KEY, *values, *RECORD_ORDER).write.parquet(ledger.path("assigned", token))
+        processed = reports.deliveries_info.select(F.lit(batch_id).cast("bigint").alias("batch"), "delivered_at", "delivery_id")
+        processed.write.parquet(ledger.path("processed", token))
+        candidates = ledger.read("assigned", token).drop("batch")
         if previous:
-            batch_winners = batch_winners.unionByName(ledger.read("winners", previous))
-        winners = latest_per_key(batch_winners, KEY, RECORD_ORDER, values)
+            candidates = candidates.unionByName(ledger.read("winners", previous))
+        winners = latest_per_key(candidates, KEY, RECORD_ORDER, values)
         refused = reports.deliveries_info.where(~F.col("accepted")).select(
             "delivery_id", "file_name", "missing_columns", "duplicate_columns", "long_records"
         )
-        token = ledger.new_token(batch_id)
         winners.write.parquet(ledger.path("winners", token))
         refused.write.parquet(ledger.path("refused", token))
         synced = update_matched(registry, ledger.read("winners", token), KEY, ASSIGNED).drop("_matched")
         synced.write.parquet(ledger.path("registry", token))
         ledger.commit(token)
+        reports.release()
 
-    ledger = run_landing_stream(spark, landing, root, handle, 1)
+    ledger = run_landing_stream(spark, landing, root, handle, max_files_per_trigger)
     latest = ledger.latest()
     if latest is None:
         return registry
     return ledger.read("registry", latest)
 
 
+def registry_after(spark: SparkSession, registry: DataFrame, root: str, delivery_id: int) -> DataFrame:
+    """The registry as the folder stream at ``root`` left it after the file of one delivery.
+
+    Files count in the order in which they were processed: by batch, then by arrival.
+    """
+    ledger = BatchLedger(spark, root)
+    place = F.struct("batch", "delivered_at", "delivery_id")
+    until = ledger.read_all("processed", PROCESSED_SCHEMA).where(F.col("delivery_id") == delivery_id).agg(F.max(place).alias("until"))
+    if until.first()["until"] is None:
+        raise FileNotFoundError(f"the file of delivery {delivery_id} is not processed yet")
+    assigned = ledger.read_all("assigned", ASSIGNED_SCHEMA).join(F.broadcast(until), place <= F.col("until"))
+    return update_matched(registry, latest_per_key(assigned, KEY, RECORD_ORDER, ASSIGNED), KEY, ASSIGNED).drop("_matched")
+
+
 def refused_files(spark: SparkSession, root: str) -> DataFrame:
     """Files the folder stream set aside, over every processed batch."""
     return BatchLedger(spark, root).read_all("refused", REFUSED_SCHEMA)

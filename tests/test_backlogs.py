@@ -64,3 +64,17 @@ def test_status_events_are_the_same_in_one_batch_and_in_many(spark, inputs, land
     assert len(BatchLedger(spark, str(tmp_path / "all")).tokens()) == 1
     found = {(r["delivery_id"], r["first_seen"], r["old_cod_situ"], r["new_cod_situ"]) for r in together.collect()}
     assert (1, True, None, "S0") in found and (6, False, "S0", "S1") in found and len(found) == 3 + 3 * 3
+
+
+def test_registry_can_be_read_as_it_was_after_each_file(spark, inputs, landing, tmp_path):
+    root = str(tmp_path / "sync")
+    latest = streams.report_folder_stream(spark, landing, inputs.deliveries, inputs.registry, root)
+    assert len(BatchLedger(spark, root).tokens()) == 1
+    assert [r["delivery_id"] for r in streams.refused_files(spark, root).collect()] == [5]
+    after = {i: {r["cod_contrato"]: r["cod_situ"] for r in streams.registry_after(spark, inputs.registry, root, i).collect()} for i in (1, 4, 5, 9, 10)}
+    assert after[1] == {"c0": None, "c1": "S0", "c2": None, "c3": None}
+    assert after[4] == after[5] == {"c0": "S0", "c1": "S0", "c2": "S0", "c3": None}
+    assert after[9] == after[10] == {"c0": "S1", "c1": "S1", "c2": "S1", "c3": None}
+    assert rows(streams.registry_after(spark, inputs.registry, root, FILES)) == rows(latest)
+    with pytest.raises(FileNotFoundError):
+        streams.registry_after(spark, inputs.registry, root, FILES + 1)
