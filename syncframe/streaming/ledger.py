@@ -51,8 +51,9 @@ class BatchLedger:
         return tokens[-1] if tokens else None
 
     @staticmethod
-    def new_token(batch_id: int) -> str:
-        return f"{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    def new_token(batch_id: int, run: str | None = None) -> str:
+        """A token of ``batch_id``; tokens whose outputs were written together share their ``run``."""
+        return f"{batch_id:020d}-{run or uuid.uuid4().hex[:8]}"
 
     def path(self, kind: str, token: str) -> str:
         return f"{self.root}/{kind}/{token}"

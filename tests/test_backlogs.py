@@ -78,3 +78,31 @@ def test_registry_can_be_read_as_it_was_after_each_file(spark, inputs, landing,
     assert rows(streams.registry_after(spark, inputs.registry, root, FILES)) == rows(latest)
     with pytest.raises(FileNotFoundError):
         streams.registry_after(spark, inputs.registry, root, FILES + 1)
+
+
+def test_replay_runs_no_job_per_delivery(spark, inputs, tmp_path):
+    _, jobs_of_one = jobs_of(spark, "one step", lambda: replay.replay_deliveries(spark, inputs, str(tmp_path / "one"), stop_after=1))
+    ledger, jobs_of_all = jobs_of(spark, "all steps", lambda: replay.replay_deliveries(spark, inputs, str(tmp_path / "all")))
+    assert len(ledger.tokens()) == FILES and len(jobs_of_all) < len(jobs_of_one) + FILES
+
+
+def test_layers_of_steps_not_yet_marked_do_not_count(spark, inputs, tmp_path, monkeypatch):
+    marked = []
+
+    def stopped(self, token, commit=BatchLedger.commit):
+        if len(marked) == 3:
+            raise KeyboardInterrupt
+        marked.append(token)
+        commit(self, token)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchLedger, "commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            replay.replay_deliveries(spark, inputs, str(tmp_path))
+    ledger = BatchLedger(spark, str(tmp_path))
+    # The oldest report is that of the tenth file.
+    assert [r["delivery_id"] for r in replay.recorded_steps(ledger).orderBy("step").collect()] == [10, 1, 2]
+    state = {r["cod_contrato"]: r["cod_situ"] for r in replay.replayed_registry(inputs.registry, ledger).collect()}
+    assert state == {"c0": None, "c1": "S0", "c2": "S0", "c3": None}
+    ledger = replay.replay_deliveries(spark, inputs, str(tmp_path))
+    assert replay.recorded_steps(ledger).select("step", "delivery_id").distinct().count() == FILES
