@@ -106,3 +106,16 @@ def test_layers_of_steps_not_yet_marked_do_not_count(spark, inputs, tmp_path, mo
     assert state == {"c0": None, "c1": "S0", "c2": "S0", "c3": None}
     ledger = replay.replay_deliveries(spark, inputs, str(tmp_path))
     assert replay.recorded_steps(ledger).select("step", "delivery_id").distinct().count() == FILES
+
+
+def test_a_report_is_sorted_by_many_tasks(spark, tmp_path):
+    lines = spark.range(4000, 0, -1, 2).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _, jobs = jobs_of(spark, "report", lambda: write_report_file(lines, str(tmp_path / "report")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tracker = spark.sparkContext.statusTracker()
+    assert max(tracker.getStageInfo(s).numTasks for job in jobs for s in tracker.getJobInfo(job).stageIds) > 2
+    (part,) = (tmp_path / "report").glob("part-*")
+    assert part.read_text().split() == [str(i) for i in range(1, 4001)]
