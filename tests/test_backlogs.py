@@ -108,6 +108,13 @@ def test_layers_of_steps_not_yet_marked_do_not_count(spark, inputs, tmp_path, mo
     assert replay.recorded_steps(ledger).select("step", "delivery_id").distinct().count() == FILES
 
 
+def test_records_of_an_archive_stay_as_they_were_read(spark, inputs, tmp_path):
+    write_delivery_folder(inputs.lines, inputs.deliveries, str(tmp_path))
+    records = read_delivery_folder(spark, inputs.deliveries, str(tmp_path))
+    (tmp_path / "1" / "r1.csv").write_text("other\n")
+    assert rows(records) == rows(inputs.lines)
+
+
 def test_a_report_is_sorted_by_many_tasks(spark, tmp_path):
     lines = spark.range(4000, 0, -1, 2).select(F.col("id").alias("line_no"), F.col("id").cast("string").alias("line"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
