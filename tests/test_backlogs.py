@@ -123,6 +123,8 @@ def test_a_report_is_sorted_by_many_tasks(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     tracker = spark.sparkContext.statusTracker()
-    assert max(tracker.getStageInfo(s).numTasks for job in jobs for s in tracker.getJobInfo(job).stageIds) > 2
+    # Spark forgets stages that it skipped once it has run many.
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) > 2
     (part,) = (tmp_path / "report").glob("part-*")
     assert part.read_text().split() == [str(i) for i in range(1, 4001)]
